@@ -101,15 +101,17 @@ def parse_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def site_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
+def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """Typed site rows of valid documents (before deduplication).
 
     ``raw_json`` is the canonical JSON of the document with its top-level
     ``country_code`` set to the file country; the table's ``country_code``
     column still comes from the address. Pass ``raw_json=False`` when the
-    column is not needed, to skip printing every document.
+    column is not needed, to skip printing every document. ``extra`` adds
+    columns computed from ``doc``.
     """
     doc = F.col("doc")
+    extra = extra or {}
     rows = valid.select(
         "source_path",
         "pos",
@@ -119,6 +121,7 @@ def site_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
         J.as_string(J.field(doc, "$.AddressInfo.Title")).alias("title"),
         J.as_double(J.field(doc, "$.AddressInfo.Latitude")).alias("latitude"),
         J.as_double(J.field(doc, "$.AddressInfo.Longitude")).alias("longitude"),
+        *[e.alias(n) for n, e in extra.items()],
         *([doc, "country_tag"] if raw_json else []),
     )
     if not raw_json:

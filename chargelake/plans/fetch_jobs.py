@@ -185,3 +185,24 @@ def feed_health_by_country(spark: SparkSession, base: str) -> DataFrame:
             (F.count_if(s == "network_error") + F.count_if(s == "http_error")) / F.count(F.lit(1))
         ).alias("failure_rate"),
     )
+
+
+def country_feed_source(spark: SparkSession, base: str, partitions: int = 4) -> DataFrame:
+    """Read every valid worklist country through the site-API source, here
+    answered from the recorded responses, and classify the answers."""
+    from chargelake.sources.feed_api import register
+
+    runs, iso, _ = _tables(spark, base)
+    register(spark)
+    valid = FD.validate_codes(FD.worklist(runs, iso), iso).where(F.col("status") == "ok")
+    codes = sorted(r[0] for r in valid.select("country_code").distinct().collect())
+    answers = (
+        spark.read.format("country_feed")
+        .option("countries", ",".join(codes))
+        .option("transport", "recorded")
+        .option("recorded_path", f"{base.rstrip('/')}/feed_responses.parquet")
+        .option("partitions", str(partitions))
+        .load()
+    )
+    classified = FD.classify_responses(answers)
+    return classified.select("country_code", "requested_at", "http_status", "status", "n_documents")

@@ -197,3 +197,20 @@ def late_landing_report(spark: SparkSession, base: str) -> DataFrame:
         F.count_if("_late").alias("late_lines"),
         F.max("_delay").cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def flatten_pois(spark: SparkSession, base: str, on_collision: str = "raise") -> DataFrame:
+    """Every object line flattened to one column per leaf path of the batch."""
+    from chargelake.operators.flatten import flatten
+
+    docs = _object_lines(_lines(spark, base)).select("source_path", "pos", "doc")
+    return flatten(docs, "doc", ["source_path", "pos"], on_collision=on_collision)
+
+
+def flatten_connections(spark: SparkSession, base: str, on_collision: str = "raise") -> DataFrame:
+    """Every object child of Connections flattened, with the parent's numeric
+    ID as POI_ID."""
+    from chargelake.operators.flatten import connection_children, flatten
+
+    children = connection_children(_object_lines(_lines(spark, base)))
+    return flatten(children, "child", ["source_path", "pos", "child_pos", "POI_ID"], on_collision=on_collision)

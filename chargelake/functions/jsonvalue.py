@@ -67,8 +67,8 @@ def parse_strict(text: Column) -> Column:
 def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``, the strict parse of ``text_col`` (see :func:`parse_strict`),
     parsing each text once."""
-    staged = compute_once(df, _mark=_mark_for(F.col(text_col)))
-    staged = compute_once(staged, _wrapped=_wrap(F.col(text_col), F.col("_mark")))
+    text = F.col(text_col)
+    staged = compute_once(df, _mark=_mark_for(text), _wrapped=_wrap(text, _mark_for(text)))
     return compute_once(staged, **{out_col: _unwrap(F.col("_wrapped"), F.col("_mark"))}).drop(
         "_mark", "_wrapped"
     )

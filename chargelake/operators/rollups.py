@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.functions import jsonvalue as J
 from chargelake.operators import documents as D
 from chargelake.operators.dedupe import first_per_key
 
@@ -30,31 +31,67 @@ def deduplicated_connections(valid: DataFrame) -> DataFrame:
     return first_per_key(rows, ["poi_uuid", "connection_id"], ["source_path", "pos", "child_pos"])
 
 
+def _site_children(lines: DataFrame) -> DataFrame:
+    """Per site: its first document's address country and its kept
+    connections (first child per connection ID), from one pass over the lines.
+
+    Each valid document becomes one row per kept child, or one row with a NULL
+    child when it keeps none, so sites without children still carry their
+    country. Two chained aggregations then deduplicate: first per
+    ``(poi_uuid, connection_id)``, then per ``poi_uuid``.
+    """
+    valid = D.classify(lines).where(F.col("valid"))
+    doc = F.col("doc")
+    arr = J.as_array(J.field(doc, "$.Connections"))
+    indexed = F.transform(arr, lambda c, i: F.struct(i.alias("child_pos"), c.alias("child")))
+
+    def kept(e):
+        id_v = J.field(e["child"], "$.ID")
+        return (J.kind(e["child"]) == "object") & J.truthy(id_v) & J.integer_id(id_v).isNotNull()
+
+    children = F.transform(
+        F.filter(indexed, kept),
+        lambda e: F.struct(
+            J.integer_id(J.field(e["child"], "$.ID")).alias("connection_id"),
+            e["child_pos"].alias("child_pos"),
+            J.as_double(J.field(e["child"], "$.PowerKW")).alias("power_kw"),
+        ),
+    )
+    per_doc = valid.select(
+        J.key_text(J.field(doc, "$.UUID")).alias("poi_uuid"),
+        F.struct(
+            "source_path",
+            "pos",
+            J.as_string(J.field(doc, "$.AddressInfo.Country.ISOCode")).alias("country"),
+        ).alias("_doc"),
+        F.explode_outer(children).alias("_c"),
+    )
+    per_key = per_doc.groupBy("poi_uuid", F.col("_c.connection_id").alias("connection_id")).agg(
+        F.min("_doc").alias("_doc"),
+        F.min(F.struct("_doc.source_path", "_doc.pos", "_c.child_pos", "_c.power_kw")).alias("_first"),
+    )
+    return per_key.groupBy("poi_uuid").agg(
+        F.min("_doc").alias("_doc"),
+        F.count("connection_id").alias("n_connections"),
+        F.sum(F.when(F.col("connection_id").isNotNull(), F.col("_first.power_kw"))).alias("total_kw"),
+    ).select("poi_uuid", F.col("_doc.country").alias("country"), "n_connections", "total_kw")
+
+
 def site_connection_counts(lines: DataFrame, country: str) -> DataFrame:
     """Sites whose address country is exactly ``country`` and that keep at
     least one connection, with their number of kept connections."""
-    valid = D.classify(lines).where(F.col("valid"))
-    sites = deduplicated_sites(valid).where(F.col("country_code") == F.lit(country))
-    per_site = deduplicated_connections(valid).groupBy("poi_uuid").agg(
-        F.count(F.lit(1)).alias("n_connections")
+    sites = _site_children(lines)
+    return sites.where((F.col("country") == F.lit(country)) & (F.col("n_connections") > 0)).select(
+        "poi_uuid", "n_connections"
     )
-    return per_site.join(sites.select("poi_uuid"), "poi_uuid", "left_semi")
 
 
 def country_totals(lines: DataFrame) -> DataFrame:
     """Per address country (NULL is a group): sites keeping a connection,
     kept connections and their total power."""
-    valid = D.classify(lines).where(F.col("valid"))
-    sites = deduplicated_sites(valid).select("poi_uuid", F.col("country_code").alias("country"))
-    per_site = deduplicated_connections(valid).groupBy("poi_uuid").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("power_kw").alias("kw")
-    )
-    return (
-        per_site.join(sites, "poi_uuid")
-        .groupBy("country")
-        .agg(
-            F.count(F.lit(1)).alias("sites"),
-            F.sum("n").alias("connections"),
-            F.sum("kw").cast("double").alias("total_kw"),
-        )
+    sites = _site_children(lines).where(F.col("n_connections") > 0)
+    return sites.groupBy("country").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.sum("n_connections").alias("connections"),
+        F.sum("total_kw").cast("double").alias("total_kw"),
     )

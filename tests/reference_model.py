@@ -108,7 +108,7 @@ def es_number(x: float) -> str:
     if x == 0:
         return "0"
     if x.is_integer() and abs(x) < 1e21:
-        return str(int(x))
+        return format(Decimal(repr(x)).normalize(), "f")
     r = repr(x)
     if "e" in r:
         m, e = r.split("e")

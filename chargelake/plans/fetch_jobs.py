@@ -206,3 +206,25 @@ def country_feed_source(spark: SparkSession, base: str, partitions: int = 4) ->
     )
     classified = FD.classify_responses(answers)
     return classified.select("country_code", "requested_at", "http_status", "status", "n_documents")
+
+
+# Reference SQL for the work-list jobs, over the tables registered as views
+# under their table names.
+
+COUNTRY_WORKLIST_SQL = """
+SELECT DISTINCT r.run_id, upper(c.code) AS country_code
+FROM fetch_runs r,
+     unnest(CASE WHEN r.requested_codes IS NULL
+                 THEN (SELECT list(country_code) FROM iso_countries)
+                 ELSE r.requested_codes END) AS c(code)
+WHERE c.code IS NOT NULL
+"""
+
+VALIDATE_COUNTRY_CODES_SQL = """
+WITH w AS (""" + COUNTRY_WORKLIST_SQL + """)
+SELECT w.run_id, w.country_code,
+       CASE WHEN length(w.country_code) <> 2 THEN 'bad_length'
+            WHEN w.country_code NOT IN (SELECT country_code FROM iso_countries) THEN 'unknown'
+            ELSE 'ok' END AS status
+FROM w
+"""

@@ -214,3 +214,16 @@ def flatten_connections(spark: SparkSession, base: str, on_collision: str = "rai
 
     children = connection_children(_object_lines(_lines(spark, base)))
     return flatten(children, "child", ["source_path", "pos", "child_pos", "POI_ID"], on_collision=on_collision)
+
+
+# Reference SQL for the lateness report, over site_documents registered as a
+# view under its table name.
+LATE_LANDING_REPORT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (source_path, pos) source_path, pos, fetched_at, landed_at FROM site_documents)
+SELECT fetched_at, regexp_extract(regexp_extract(source_path, '([^/]*)$', 1), '^pois_(.*)\\.json$', 1) AS country,
+       COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE landed_at >= fetched_at + INTERVAL 7 DAY) AS late_lines,
+       MAX(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000)) AS max_delay_seconds
+FROM lines GROUP BY 1, 2
+"""

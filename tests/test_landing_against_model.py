@@ -152,3 +152,87 @@ def test_incremental_site_merge(spark, base):
     }
     for snap, n, ins, upd, skip in counts:
         assert log[("pois", snap)] == (n, ins, upd, skip)
+
+
+def test_incremental_connection_merge(spark, base):
+    rows, _ = _model(base)
+    _, conns = RM.valid_sites_and_connections(rows)
+    best = RM.first_per(conns, ["fetched_at", "poi_uuid", "connection_id"], ["source_path", "pos", "child_pos"])
+    snaps = sorted({k[0] for k in best})
+    stored = pd.read_parquet(os.path.join(base, "stored_connections.parquet"))
+    stored = [
+        {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in r.items()} for r in stored.to_dict("records")
+    ]
+    max_id = max(r["id"] for r in stored)
+    table = {(r["poi_uuid"], r["connection_id"]): r for r in stored if r["connection_id"] is not None}
+    extra = [r for r in stored if r["connection_id"] is None]
+    counts = []
+    for snap in snaps:
+        batch = {k[1:]: v for k, v in best.items() if k[0] == snap}
+        ins = upd = 0
+        for key, b in batch.items():
+            values = {c: b[c] for c in ["connection_type", "power_kw", "voltage", "amperage", "payload_hash"]}
+            values["raw_json"] = RM.canonical(b["raw"])
+            cur = table.get(key)
+            if cur is None:
+                table[key] = {"id": None, "poi_uuid": key[0], "connection_id": key[1], **values, "created_at": snap}
+                ins += 1
+            elif cur["payload_hash"] is None or cur["payload_hash"] != b["payload_hash"]:
+                cur.update(values)
+                upd += 1
+        counts.append((snap, len(batch), ins, upd, len(batch) - ins - upd))
+    got = merge_jobs.incremental_connection_merge(spark, base).collect()
+    ids = [r.id for r in got]
+    assert len(ids) == len(set(ids)) == len(table) + len(extra)
+    by_key = {(r.poi_uuid, r.connection_id): r for r in got if r.connection_id is not None}
+    assert by_key.keys() == table.keys()
+    for key, want in table.items():
+        g = by_key[key]
+        assert (g.payload_hash, g.power_kw, g.raw_json) == (want["payload_hash"], want["power_kw"], want["raw_json"]), key
+        if want["id"] is None:
+            assert g.id > max_id
+        else:
+            assert g.id == want["id"]
+    log = {
+        (r.table_name, int(r.fetched_at.timestamp() * 1e6)): (r.attempted, r.inserted, r.updated, r.skipped)
+        for r in merge_jobs.merge_action_log(spark, base).collect()
+    }
+    for snap, n, ins, upd, skip in counts:
+        assert log[("connections", snap)] == (n, ins, upd, skip)
+
+
+def test_resumed_merge_equals_uninterrupted(spark, base):
+    want = {tuple(r) for r in merge_jobs.incremental_site_merge(spark, base).collect()}
+    got = {tuple(r) for r in merge_jobs.resume_merge_after_stop(spark, base, stop_index=3).collect()}
+    assert got == want
+
+
+def test_backfilled_digests(spark, base):
+    stored = pd.read_parquet(os.path.join(base, "stored_pois.parquet"))
+    want = {}
+    for r in stored.to_dict("records"):
+        if r["payload_hash"] is not None:
+            continue
+        raw = RM.strict_loads(r["raw_json"])
+        clean = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in r.items()}
+        obj = {k: clean[k] for k in ["country_code", "latitude", "longitude", "poi_uuid", "title"]}
+        obj["raw_json"] = r["raw_json"] if raw is RM.MISSING else raw
+        want[r["poi_uuid"]] = RM.digest(obj)
+    got = {r.poi_uuid: r.payload_hash for r in merge_jobs.backfill_payload_hash(spark, base).collect()}
+    assert got == want
+
+
+def test_overflow_fields(spark, base):
+    rows, lines = _model(base)
+    mapped = {"UUID", "AddressInfo", "Connections", "country_code"}
+    want = {}
+    for line in lines:
+        reason, doc = RM.classify(line)
+        if reason is None:
+            extra = {k: v for k, v in doc.items() if k not in mapped}
+            want[(line["source_path"], line["pos"])] = (sorted(extra), RM.canonical(extra))
+    got = {
+        (r.source_path, r.pos): (list(r.overflow_keys), r.overflow)
+        for r in landing_jobs.overflow_fields_json(spark, base).collect()
+    }
+    assert got == want

@@ -58,7 +58,7 @@ def connection_counts(pois: DataFrame, connections: DataFrame) -> DataFrame:
 
 def connections_of_pois(connections: DataFrame, selected: DataFrame) -> DataFrame:
     """Connection rows of the sites in ``selected`` (a frame with ``poi_uuid``)."""
-    return connections.join(selected.select("poi_uuid"), "poi_uuid", "left_semi").select(
+    return connections.join(selected.select("poi_uuid").distinct(), "poi_uuid", "left_semi").select(
         *CONNECTION_VIEW
     )
 

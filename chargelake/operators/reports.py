@@ -7,7 +7,7 @@ one row per site rather than one per connection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.functions.text import title_key
@@ -39,16 +39,44 @@ def country_charging_summary(pois: DataFrame, connections: DataFrame) -> DataFra
     )
 
 
+def exact_median(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Exact median of non-null ``value`` per ``group`` (mean of the two middle
+    values for an even count).
+
+    Values are first counted per (group, value) with partial aggregation, so
+    the window that finds the middle rank runs over distinct values only, not
+    over every row of a group.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("_upto", F.sum("_c").over(w)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(group))
+    )
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    def covers(rank):
+        return (F.col("_upto") - F.col("_c") < rank) & (F.col("_upto") >= rank)
+
+    picks = cum.groupBy(group).agg(
+        F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
+        F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
+    )
+    return picks.select(group, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
+
+
 def power_by_connection_type(connections: DataFrame) -> DataFrame:
     """Power statistics per connection_type (NULL is a group), exact median."""
     p = F.col("power_kw")
-    return connections.groupBy("connection_type").agg(
+    stats = connections.groupBy("connection_type").agg(
         F.count(F.lit(1)).alias("n_connections"),
         F.count(p).alias("n_with_power"),
         F.avg(p).alias("avg_kw"),
         F.min(p).alias("min_kw"),
         F.max(p).alias("max_kw"),
-        F.median(p).alias("median_kw"),
+    )
+    median = exact_median(connections, "connection_type", "power_kw", "median_kw")
+    return stats.join(median, stats.connection_type.eqNullSafe(median.connection_type), "left").select(
+        stats.connection_type, "n_connections", "n_with_power", "avg_kw", "min_kw", "max_kw", "median_kw"
     )
 
 

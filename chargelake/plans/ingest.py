@@ -9,9 +9,10 @@ Flow per job run (one state folder below ``spark.checkpoint.dir``):
    snapshot's partition, pruned at the scan.
 2. **Merge.** Snapshots are applied in ``fetched_at`` order. Each merge joins
    the previous table version with the batch on the key (see
-   :mod:`chargelake.operators.merge`); the action counts are computed and
-   logged first, and a new version folder is written only for a table that
-   changed. Nothing is overwritten in place.
+   :mod:`chargelake.operators.merge`) and writes the result to a new version
+   folder, counting the actions in the same pass (an observed metric); a
+   table whose merge changed nothing keeps its previous version in the
+   commit. Nothing is overwritten in place.
 3. **Commit.** A snapshot is complete when its commit record, naming both
    table versions and the counts, is published with an atomic rename. A
    restarted run resumes after the last commit; folders a stopped run left
@@ -29,7 +30,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.operators import documents as D
@@ -105,6 +107,9 @@ class SnapshotMerge:
     def stage(self, valid: DataFrame) -> None:
         """Write every snapshot's deduplicated batches once (kept on restart)."""
         snap = F.date_format(utc_wall_clock(F.col("fetched_at"), self.tz), "yyyyMMdd'T'HHmmss")
+        # Both batches come from the same parsed documents: keep them (memory,
+        # spilling to disk) for the two writes instead of parsing twice.
+        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
         if not fs.exists(self.spark, self.staged_sites + "/_SUCCESS"):
             (
                 site_batches(valid)
@@ -125,6 +130,7 @@ class SnapshotMerge:
                 .partitionBy("snapshot")
                 .parquet(self.staged_connections)
             )
+        valid.unpersist()
 
     def snapshots(self) -> list[str]:
         names = fs.list_names(self.spark, self.staged_sites)
@@ -222,21 +228,15 @@ class SnapshotMerge:
                 continue
             site_table = self._read(site_path, pois, self.site_spec)
             merged = self.merge_sites(site_table, self._batch(self.staged_sites, snap))
-            site_counts = M.action_counts(merged).first().asDict()
+            site_path, site_counts = self._write_version("pois", index, merged, site_path)
             log.info("snapshot %s pois: %s", snap, site_counts)
-            if site_counts["inserted"] + site_counts["updated"] > 0 or site_path is None:
-                site_path = self._new_version("pois", index)
-                merged.drop("_action").write.parquet(site_path)
             hook("pois_written", index)
             counts = {"pois": site_counts}
             if self.conn_spec is not None:
                 conn_table = self._read(conn_path, connections, self.conn_spec)
                 merged_c = self.merge_connections(conn_table, self._batch(self.staged_connections, snap))
-                conn_counts = M.action_counts(merged_c).first().asDict()
+                conn_path, conn_counts = self._write_version("connections", index, merged_c, conn_path)
                 log.info("snapshot %s connections: %s", snap, conn_counts)
-                if conn_counts["inserted"] + conn_counts["updated"] > 0 or conn_path is None:
-                    conn_path = self._new_version("connections", index)
-                    merged_c.drop("_action").write.parquet(conn_path)
                 counts["connections"] = conn_counts
                 hook("connections_written", index)
             self._publish(Commit(index, snap, site_path, conn_path, counts))
@@ -245,6 +245,26 @@ class SnapshotMerge:
                 break
         return self.commits()
 
+    def _write_version(self, table: str, index: int, merged: DataFrame, previous: str | None):
+        """Write the merged rows as a new version while counting the actions
+        in the same pass. Returns the path to publish (the previous version
+        when nothing changed) and the counts."""
+        obs = Observation(f"{table}_{index}_{uuid.uuid4().hex[:8]}")
+        a = F.col("_action")
+        observed = merged.observe(
+            obs,
+            F.count_if(a != "untouched").alias("attempted"),
+            F.count_if(a == "inserted").alias("inserted"),
+            F.count_if(a == "updated").alias("updated"),
+            F.count_if(a == "skipped").alias("skipped"),
+        )
+        path = self._new_version(table, index)
+        observed.drop("_action").write.parquet(path)
+        counts = {k: int(v) for k, v in obs.get.items()}
+        if previous is not None and counts["inserted"] + counts["updated"] == 0:
+            return previous, counts
+        return path, counts
+
     def _read(self, path: str | None, initial: DataFrame | None, spec: TableSpec) -> DataFrame:
         if path is not None:
             return self.spark.read.parquet(path)

@@ -35,9 +35,9 @@ def poi_titles(spark: SparkSession, base: str) -> DataFrame:
 
 def poi_detail(spark: SparkSession, base: str) -> DataFrame:
     """Sites whose exact title some map request picked, each once."""
-    requests = read_table(spark, base, "map_requests").where(F.col("title").isNotNull())
+    titles = read_table(spark, base, "map_requests").where(F.col("title").isNotNull()).select("title").distinct()
     pois = scan_pois(spark, base)
-    return L.pois_view(pois.join(requests.select("title"), "title", "left_semi"))
+    return L.pois_view(pois.join(titles, "title", "left_semi"))
 
 
 def map_points(spark: SparkSession, base: str) -> DataFrame:

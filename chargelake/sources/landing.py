@@ -3,6 +3,9 @@
 Each line is ``{"pos": <array position>, "doc": <document>}`` so ingest order
 survives, and files are splittable JSON Lines rather than one array per file.
 
+Writes are range-partitioned by (country, position), so a country holding a
+third of all documents is still written by many tasks.
+
 Countries are landed in waves. A wave writes its countries under
 ``<root>/wave=<n>/country_code=<CC>/`` and is published by a marker file
 ``<root>/_waves/<n>.json`` naming them, written last with an atomic rename. A
@@ -62,11 +65,13 @@ class LandingZone:
                 documents.where(F.col("country_code").isin(chunk))
                 .select(
                     "country_code",
+                    "pos",
                     F.to_json(
                         F.struct("pos", "response_id", F.parse_json("document").alias("doc"))
                     ).alias("line"),
                 )
-                .repartition("country_code")
+                .repartitionByRange("country_code", "pos")
+                .drop("pos")
                 .write.mode("overwrite")
                 .partitionBy("country_code")
                 .text(path)

@@ -35,12 +35,14 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # Texts that may print differently from the canonical form: a number in
-# exponent form or ending in ".0" (a DOUBLE), 16 or more digits in a row
-# (possibly around one point), a fraction of 7 or more digits, or a character
-# outside the Basic Multilingual Plane.
+# exponent form or ending in ".0" (both mean a DOUBLE), 16 digits in a row or
+# 17 digits and points in a row (more digits than a double keeps), a number
+# below 1e-6 written out with its zeros, or a character outside the Basic
+# Multilingual Plane. Each branch is a plain character run, so the scan is
+# linear; a match inside a string only sends the row to the exact helper.
 _NEEDS_HELPER = (
-    r"[0-9][Ee][+-]?[0-9]|[0-9]\.0(?=[,\]}]|$)|[0-9](?:\.?[0-9]){15,}"
-    r"|\.[0-9]{7,}|[\x{10000}-\x{10FFFF}]"
+    r"[0-9][Ee][+-]?[0-9]|[0-9]\.0(?=[,\]}]|$)|[0-9]{16}|[0-9.]{17}"
+    r"|(?<![0-9.])0\.0{6}|[\x{10000}-\x{10FFFF}]"
 )
 
 # Control characters Jackson escapes with upper-case hex digits.
@@ -134,9 +136,16 @@ def with_canonical_json(df: DataFrame, value: Column, out_col: str) -> DataFrame
     The value is printed once; only rows whose text may differ from the
     canonical form reach the Python helper, all others pass it a NULL.
     """
+    return with_canonical_text(df, F.to_json(value), out_col)
+
+
+def with_canonical_text(df: DataFrame, json_text: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``, the canonical form of ``json_text``: JSON printed by
+    Spark with object keys already in sorted order (``to_json`` of a VARIANT,
+    or of a map whose entries are sorted by key)."""
     from chargelake.functions.jsonvalue import compute_once
 
-    staged = compute_once(df, _cj_text=_lower_hex_escapes(F.to_json(value)))
+    staged = compute_once(df, _cj_text=_lower_hex_escapes(json_text))
     staged = compute_once(staged, _cj_hard=F.col("_cj_text").rlike(_NEEDS_HELPER))
     hard = F.col("_cj_hard")
     text = F.col("_cj_text")
@@ -248,6 +257,70 @@ def number_json(d: Column) -> Column:
     )
 
 
+def with_number_json(df: DataFrame, cols: list[str], suffix: str = "_json") -> DataFrame:
+    """Add ``<col><suffix>``: each DOUBLE column of ``cols`` in canonical JSON
+    number form, as :func:`number_json`, with every intermediate value
+    computed once per row (no higher-order functions on the common path)."""
+    from chargelake.functions.jsonvalue import compute_once
+
+    out = df
+    for c in cols:
+        d = F.col(c)
+        a = F.abs(d)
+        j = a.cast("string")
+        mant = F.get(F.split(j, "E"), 0)
+        ex = F.coalesce(F.get(F.split(j, "E"), 1).try_cast("int"), F.lit(0))
+        ip = F.get(F.split(mant, r"\."), 0)
+        fp = F.coalesce(F.get(F.split(mant, r"\."), 1), F.lit(""))
+        out = compute_once(out, _nj_ip=ip, _nj_fp=fp, _nj_ex=ex)
+        digits = F.regexp_replace(F.concat("_nj_ip", "_nj_fp"), r"^0+|0+$", "")
+        fp_col = F.col("_nj_fp")
+        zeros = F.length(fp_col) - F.length(F.regexp_replace(fp_col, r"^0+", ""))
+        n = F.when(F.col("_nj_ip") != "0", F.length("_nj_ip") + F.col("_nj_ex")).otherwise(F.col("_nj_ex") - zeros)
+        out = compute_once(out, _nj_digits=digits, _nj_n=n).drop("_nj_ip", "_nj_fp", "_nj_ex")
+        k = F.length("_nj_digits")
+        shorter = F.printf(_sci_format(F.greatest(k - 2, F.lit(0))), a)
+        suspect = (k > 1) & (shorter.try_cast("double") == a)
+        found = _let(a, lambda x: _shortest_digits(x))
+        digits_final = F.when(suspect, found["digits"]).otherwise(F.col("_nj_digits"))
+        n_final = F.when(suspect, found["n"]).otherwise(F.col("_nj_n"))
+        out = compute_once(out, _nj_d=digits_final, _nj_k=F.length(digits_final), _nj_m=n_final).drop(
+            "_nj_digits", "_nj_n"
+        )
+        text = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), _es_body(F.col("_nj_d"), F.col("_nj_m")))
+        out = out.withColumn(
+            c + suffix,
+            F.when(d.isNull(), F.lit("null"))
+            .when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("string"))
+            .when(d == 0, F.lit("0"))
+            .otherwise(text),
+        ).drop("_nj_d", "_nj_k", "_nj_m")
+    return out
+
+
+def _es_body(digits: Column, n: Column) -> Column:
+    """ECMAScript text of 0.<digits> * 10**n (digits without leading or
+    trailing zeros)."""
+    k = F.length(digits)
+    fixed_int = F.concat(digits, F.repeat(F.lit("0"), n - k))
+    mid = F.concat(F.left(digits, n), F.lit("."), F.right(digits, k - n))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -n), digits)
+    p = n - 1
+    expo = F.concat(
+        F.left(digits, F.lit(1)),
+        F.when(k > 1, F.concat(F.lit("."), F.right(digits, k - 1))).otherwise(F.lit("")),
+        F.lit("e"),
+        F.when(p >= 0, F.lit("+")).otherwise(F.lit("-")),
+        F.abs(p).cast("string"),
+    )
+    return (
+        F.when((k <= n) & (n <= 21), fixed_int)
+        .when((n > 0) & (n <= 21), mid)
+        .when((n > -6) & (n <= 0), small)
+        .otherwise(expo)
+    )
+
+
 def long_json(x: Column) -> Column:
     """A BIGINT column in canonical JSON number form (numbers are doubles)."""
     return F.when(x.isNull(), F.lit("null")).when(

@@ -172,6 +172,22 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def _by_key(a: Column, b: Column) -> Column:
+    return F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
+
+
+def text_with_top_level_field(doc: Column, name: str, value: Column) -> Column:
+    """JSON text of the object ``doc`` with top-level ``name`` set to the JSON
+    string ``value`` (replacing any existing value), keys in sorted order.
+
+    Printed straight from the object's sorted entries, without re-parsing.
+    """
+    m = as_object_map(doc)
+    kept = F.map_filter(m, lambda k, _v: k != F.lit(name))
+    tagged = F.map_concat(kept, F.create_map(F.lit(name), value.cast("variant")))
+    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(tagged), _by_key)))
+
+
 def with_top_level_field(doc: Column, name: str, value: Column) -> Column:
     """The object ``doc`` with top-level ``name`` set to the JSON string
     ``value``, replacing any existing value. Returns VARIANT."""

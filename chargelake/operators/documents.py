@@ -42,8 +42,14 @@ def loaded_lines(site_documents: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_path, pos)``; repeated landings of a line are copies."""
-    return lines.dropDuplicates(["source_path", "pos"])
+    """One row per ``(source_path, pos)``.
+
+    Rows with the same ``(source_path, pos)`` are copies of one landed line,
+    so dropping whole-row duplicates keeps one row per line; it runs as a
+    hash aggregation keyed on the rows (partial per partition, spilling when
+    needed) rather than a sort of every document.
+    """
+    return lines.distinct()
 
 
 def _first_char(text: Column) -> Column:
@@ -126,33 +132,32 @@ def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column]
     )
     if not raw_json:
         return rows
-    tagged = J.compute_once(
-        rows, _tagged=J.with_top_level_field(doc, "country_code", F.col("country_tag"))
-    )
-    return C.with_canonical_json(tagged, F.col("_tagged"), "raw_json").drop(
-        "_tagged", "doc", "country_tag"
-    )
+    tagged = J.text_with_top_level_field(doc, "country_code", F.col("country_tag"))
+    return C.with_canonical_text(rows, tagged, "raw_json").drop("doc", "country_tag")
 
 
-def site_digest(rows: DataFrame) -> Column:
-    """SHA-256 of the canonical JSON of a site row; ``raw_json`` enters as the
-    JSON value it holds (it is already canonical text of an object)."""
+def _site_digest(lat_json: Column, lon_json: Column, raw_json: Column) -> Column:
     return C.sha256_hex(
         C.object_json(
             {
                 "country_code": C.json_string(F.col("country_code")),
-                "latitude": C.number_json(F.col("latitude")),
-                "longitude": C.number_json(F.col("longitude")),
+                "latitude": lat_json,
+                "longitude": lon_json,
                 "poi_uuid": C.json_string(F.col("poi_uuid")),
-                "raw_json": F.coalesce(F.col("raw_json"), F.lit("null")),
+                "raw_json": F.coalesce(raw_json, F.lit("null")),
                 "title": C.json_string(F.col("title")),
             }
         )
     )
 
 
-def with_site_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("payload_hash", site_digest(rows))
+def with_site_digest(rows: DataFrame, raw_json: Column | None = None) -> DataFrame:
+    """Add ``payload_hash``: SHA-256 of the canonical JSON of the site row.
+    ``raw_json`` (default: the column) enters as the JSON value it holds,
+    being canonical text already."""
+    staged = C.with_number_json(rows, ["latitude", "longitude"])
+    digest = _site_digest(F.col("latitude_json"), F.col("longitude_json"), raw_json if raw_json is not None else F.col("raw_json"))
+    return staged.withColumn("payload_hash", digest).drop("latitude_json", "longitude_json")
 
 
 def _children(valid: DataFrame) -> DataFrame:
@@ -209,25 +214,24 @@ def connection_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
     return C.with_canonical_json(rows, child, "raw_json").drop("child")
 
 
-def connection_digest(rows: DataFrame) -> Column:
-    """SHA-256 of the canonical JSON of a connection row's seven value columns."""
-    return C.sha256_hex(
+def with_connection_digest(rows: DataFrame) -> DataFrame:
+    """Add ``payload_hash``: SHA-256 of the canonical JSON of the connection
+    row's seven value columns."""
+    staged = C.with_number_json(rows, ["power_kw"])
+    digest = C.sha256_hex(
         C.object_json(
             {
                 "amperage": C.int_json(F.col("amperage")),
                 "connection_id": C.long_json(F.col("connection_id")),
                 "connection_type": C.json_string(F.col("connection_type")),
                 "poi_uuid": C.json_string(F.col("poi_uuid")),
-                "power_kw": C.number_json(F.col("power_kw")),
+                "power_kw": F.col("power_kw_json"),
                 "raw_json": F.coalesce(F.col("raw_json"), F.lit("null")),
                 "voltage": C.int_json(F.col("voltage")),
             }
         )
     )
-
-
-def with_connection_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("payload_hash", connection_digest(rows))
+    return staged.withColumn("payload_hash", digest).drop("power_kw_json")
 
 
 def coerced_numbers(valid: DataFrame) -> DataFrame:

@@ -25,8 +25,13 @@ CONNECTION_VIEW = [
 
 
 def pois_by_country(pois: DataFrame, country: str | None) -> DataFrame:
-    """Sites whose ``country_code`` equals ``country`` exactly (NULL matches NULL)."""
-    return pois.where(F.col("country_code").eqNullSafe(F.lit(country)))
+    """Sites whose ``country_code`` equals ``country`` exactly (NULL matches NULL).
+
+    Written as a plain equality (or IS NULL) so the filter reaches the scan.
+    """
+    if country is None:
+        return pois.where(F.col("country_code").isNull())
+    return pois.where(F.col("country_code") == F.lit(country))
 
 
 def pois_view(pois: DataFrame) -> DataFrame:

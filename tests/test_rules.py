@@ -265,3 +265,15 @@ def test_number_helpers_round_trip():
     for x in [1e-7, 123.0, 0.5, 1e21, 2.5e-8, 9.999999999999999e22]:
         assert float(C._es_number(x)) == x
     assert not math.isnan(float(C._es_number(1e300)))
+
+
+def test_staged_number_formatting_matches(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [0.0, -0.0, 1.0, 1e21, 1e-7, 1.5e-6, 123.456, 5e-324, 2e23, 1e16, -8.25, 0.1 + 0.2, None, float("nan")]
+    values += [rnd.uniform(-180, 180) for _ in range(200)] + [10 ** rnd.uniform(-12, 25) for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r.d_json for r in C.with_number_json(df, ["d"]).collect()]
+    want = ["null" if v is None else (None if v != v else C._es_number(v)) for v in values]
+    assert got == want

@@ -20,10 +20,18 @@ Flow per job run (one state folder below ``spark.checkpoint.dir``):
 
 The commit record is written last, so readers always see both tables of one
 snapshot or of the one before.
+
+Co-location. Staged batches and every table version are written as bucketed
+tables (``bucketBy`` on the merge key, registered in the session catalog), so
+from the second snapshot on, the merge join reads both sides already
+partitioned by key and shuffles neither; the merged rows come out in the same
+partitioning and are written back bucket by bucket. Only the first merge,
+against tables written elsewhere, shuffles them once.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -87,59 +95,89 @@ class SnapshotMerge:
         state_dir: str,
         site_spec: TableSpec = POIS,
         connection_spec: TableSpec | None = CONNECTIONS,
+        buckets: int | None = None,
     ):
         self.spark = configure(spark)
         self.state = state_dir.rstrip("/")
         self.site_spec = site_spec
         self.conn_spec = connection_spec
         self.tz = session_time_zone(spark)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     # -- staging -------------------------------------------------------------
 
+    def _staged_path(self, table: str) -> str | None:
+        pointer = f"{self.state}/staged/_{table}.json"
+        if fs.exists(self.spark, pointer):
+            return json.loads(fs.read_text(self.spark, pointer))["path"]
+        return None
+
     @property
-    def staged_sites(self) -> str:
-        return f"{self.state}/staged/pois"
+    def staged_sites(self) -> str | None:
+        return self._staged_path("pois")
 
     @property
-    def staged_connections(self) -> str:
-        return f"{self.state}/staged/connections"
+    def staged_connections(self) -> str | None:
+        return self._staged_path("connections")
+
+    def _stage_one(self, table: str, batches: DataFrame, keys: Sequence[str]) -> None:
+        if self._staged_path(table) is not None:
+            return
+        path = f"{self.state}/staged/{table}-{uuid.uuid4().hex[:12]}"
+        self._save_bucketed(batches, path, keys, partition_by="snapshot")
+        fs.write_text_atomically(self.spark, f"{self.state}/staged/_{table}.json", json.dumps({"path": path}))
 
     def stage(self, valid: DataFrame) -> None:
-        """Write every snapshot's deduplicated batches once (kept on restart)."""
+        """Write every snapshot's deduplicated batches once (kept on restart),
+        bucketed by the merge key and partitioned by snapshot."""
         snap = F.date_format(utc_wall_clock(F.col("fetched_at"), self.tz), "yyyyMMdd'T'HHmmss")
         # Both batches come from the same parsed documents: keep them (memory,
         # spilling to disk) for the two writes instead of parsing twice.
         valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        if not fs.exists(self.spark, self.staged_sites + "/_SUCCESS"):
-            (
-                site_batches(valid)
-                .withColumn("snapshot", snap)
-                .repartition("snapshot", "poi_uuid")
-                .write.mode("overwrite")
-                .partitionBy("snapshot")
-                .parquet(self.staged_sites)
-            )
-        if self.conn_spec is not None and not fs.exists(
-            self.spark, self.staged_connections + "/_SUCCESS"
-        ):
-            (
-                connection_batches(valid)
-                .withColumn("snapshot", snap)
-                .repartition("snapshot", "poi_uuid")
-                .write.mode("overwrite")
-                .partitionBy("snapshot")
-                .parquet(self.staged_connections)
+        self._stage_one("pois", site_batches(valid).withColumn("snapshot", snap), self.site_spec.keys)
+        if self.conn_spec is not None:
+            self._stage_one(
+                "connections", connection_batches(valid).withColumn("snapshot", snap), self.conn_spec.keys
             )
         valid.unpersist()
 
     def snapshots(self) -> list[str]:
-        names = fs.list_names(self.spark, self.staged_sites)
+        path = self.staged_sites
+        names = fs.list_names(self.spark, path) if path else []
         return sorted(n.split("=", 1)[1] for n in names if n.startswith("snapshot="))
 
-    def _batch(self, path: str, snapshot: str) -> DataFrame:
-        df = self.spark.read.parquet(path).where(F.col("snapshot") == F.lit(snapshot))
+    def _batch(self, path: str, snapshot: str, keys: Sequence[str]) -> DataFrame:
+        df = self._open_bucketed(path, keys, partitioned=True).where(F.col("snapshot") == F.lit(snapshot))
         return df.withColumn("_batch_ts", utc_wall_clock(F.col("fetched_at"), self.tz))
 
+    # -- bucketed tables -----------------------------------------------------
+
+    @staticmethod
+    def _catalog_name(path: str) -> str:
+        return "chargelake_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:24]
+
+    def _save_bucketed(self, df: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:
+        writer = df.write.bucketBy(self.buckets, *keys).sortBy(*keys).option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(self._catalog_name(path))
+
+    def _open_bucketed(self, path: str, keys: Sequence[str], partitioned: bool = False) -> DataFrame:
+        """The bucketed table at ``path``, registering it again after a restart."""
+        name = self._catalog_name(path)
+        if not self.spark.catalog.tableExists(name):
+            schema = self.spark.read.parquet(path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            part = " PARTITIONED BY (snapshot)" if partitioned else ""
+            key_list = ", ".join(f"`{k}`" for k in keys)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({cols}) USING parquet{part} CLUSTERED BY ({key_list}) "
+                f"SORTED BY ({key_list}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return self.spark.table(name)
+
     # -- commits -------------------------------------------------------------
 
     @property
@@ -227,14 +265,16 @@ class SnapshotMerge:
             if index < len(done):
                 continue
             site_table = self._read(site_path, pois, self.site_spec)
-            merged = self.merge_sites(site_table, self._batch(self.staged_sites, snap))
+            merged = self.merge_sites(site_table, self._batch(self.staged_sites, snap, self.site_spec.keys))
             site_path, site_counts = self._write_version("pois", index, merged, site_path)
             log.info("snapshot %s pois: %s", snap, site_counts)
             hook("pois_written", index)
             counts = {"pois": site_counts}
             if self.conn_spec is not None:
                 conn_table = self._read(conn_path, connections, self.conn_spec)
-                merged_c = self.merge_connections(conn_table, self._batch(self.staged_connections, snap))
+                merged_c = self.merge_connections(
+                    conn_table, self._batch(self.staged_connections, snap, self.conn_spec.keys)
+                )
                 conn_path, conn_counts = self._write_version("connections", index, merged_c, conn_path)
                 log.info("snapshot %s connections: %s", snap, conn_counts)
                 counts["connections"] = conn_counts
@@ -259,7 +299,8 @@ class SnapshotMerge:
             F.count_if(a == "skipped").alias("skipped"),
         )
         path = self._new_version(table, index)
-        observed.drop("_action").write.parquet(path)
+        spec = self.site_spec if table == "pois" else self.conn_spec
+        self._save_bucketed(observed.drop("_action"), path, spec.keys)
         counts = {k: int(v) for k, v in obs.get.items()}
         if previous is not None and counts["inserted"] + counts["updated"] == 0:
             return previous, counts
@@ -267,7 +308,7 @@ class SnapshotMerge:
 
     def _read(self, path: str | None, initial: DataFrame | None, spec: TableSpec) -> DataFrame:
         if path is not None:
-            return self.spark.read.parquet(path)
+            return self._open_bucketed(path, spec.keys)
         return spec.conform(initial) if initial is not None else spec.empty(self.spark)
 
     def reload(self, snapshot: str) -> dict:
@@ -279,22 +320,26 @@ class SnapshotMerge:
         done = self.commits()
         last = done[-1]
         counts = {}
-        site_merged = self.merge_sites(self.spark.read.parquet(last.pois), self._batch(self.staged_sites, snapshot))
+        site_merged = self.merge_sites(
+            self._open_bucketed(last.pois, self.site_spec.keys),
+            self._batch(self.staged_sites, snapshot, self.site_spec.keys),
+        )
         counts["pois"] = M.action_counts(site_merged).first().asDict()
         if self.conn_spec is not None:
             conn_merged = self.merge_connections(
-                self.spark.read.parquet(last.connections), self._batch(self.staged_connections, snapshot)
+                self._open_bucketed(last.connections, self.conn_spec.keys),
+                self._batch(self.staged_connections, snapshot, self.conn_spec.keys),
             )
             counts["connections"] = M.action_counts(conn_merged).first().asDict()
         changed = any(c["inserted"] + c["updated"] for c in counts.values())
         if changed:
             index = last.index + 1
             pois_path = self._new_version("pois", index)
-            site_merged.drop("_action").write.parquet(pois_path)
+            self._save_bucketed(site_merged.drop("_action"), pois_path, self.site_spec.keys)
             conn_path = last.connections
             if self.conn_spec is not None:
                 conn_path = self._new_version("connections", index)
-                conn_merged.drop("_action").write.parquet(conn_path)
+                self._save_bucketed(conn_merged.drop("_action"), conn_path, self.conn_spec.keys)
             self._publish(Commit(index, snapshot, pois_path, conn_path, counts))
         return counts
 

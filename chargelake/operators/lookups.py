@@ -149,3 +149,11 @@ def resolve_requests(pois: DataFrame, connections: DataFrame, requests: DataFram
     return picked.join(site, "poi_uuid", "left").select(
         "request_id", "poi_uuid", "title", "country", "latitude", "longitude", "n_connections"
     )
+
+
+def connections_with_site(pois: DataFrame, connections: DataFrame) -> DataFrame:
+    """Each connection with its site's title and country (child to parent);
+    connections whose site is missing are left out (an inner join)."""
+    return connections.select(*CONNECTION_VIEW).join(
+        pois.select("poi_uuid", "title", F.col("country_code").alias("country")), "poi_uuid"
+    )

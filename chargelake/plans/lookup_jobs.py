@@ -57,6 +57,11 @@ def poi_with_children(spark: SparkSession, base: str) -> DataFrame:
     return L.poi_with_children(scan_pois(spark, base), scan_connections(spark, base))
 
 
+def connections_with_site(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored connection with its site's title and country."""
+    return L.connections_with_site(scan_pois(spark, base), scan_connections(spark, base))
+
+
 def connection_counts(spark: SparkSession, base: str) -> DataFrame:
     return L.connection_counts(scan_pois(spark, base), scan_connections(spark, base))
 
@@ -125,6 +130,11 @@ CONNECTIONS_OF_POI_SQL = (
     "(SELECT poi_uuid FROM stored_pois WHERE title = 'Voltaro Supercharge Hub')"
 )
 
+CONNECTIONS_WITH_SITE_SQL = (
+    "SELECT c.poi_uuid, c.id, c.connection_id, c.connection_type, c.power_kw, c.voltage, c.amperage, "
+    "p.title, p.country_code AS country FROM stored_connections c JOIN stored_pois p ON p.poi_uuid = c.poi_uuid"
+)
+
 CONNECTION_COUNTS_SQL = (
     "SELECT p.poi_uuid, COUNT(c.id) AS n_connections FROM stored_pois p "
     "LEFT JOIN stored_connections c ON c.poi_uuid = p.poi_uuid GROUP BY p.poi_uuid"

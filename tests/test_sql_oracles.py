@@ -21,6 +21,7 @@ CASES = [
     (lookup_jobs.pois_with_connections, lookup_jobs.POIS_WITH_CONNECTIONS_SQL),
     (lookup_jobs.connections_of_poi, lookup_jobs.CONNECTIONS_OF_POI_SQL),
     (lookup_jobs.connection_counts, lookup_jobs.CONNECTION_COUNTS_SQL),
+    (lookup_jobs.connections_with_site, lookup_jobs.CONNECTIONS_WITH_SITE_SQL),
     (lookup_jobs.poi_by_title, lookup_jobs.POI_BY_TITLE_SQL),
     (lookup_jobs.default_poi_by_locale, lookup_jobs.DEFAULT_POI_BY_LOCALE_SQL),
     (lookup_jobs.resolve_map_requests, lookup_jobs.RESOLVE_MAP_REQUESTS_SQL),

@@ -56,7 +56,7 @@ def impute_missing_power(spark: SparkSession, base: str) -> DataFrame:
             StringIndexer(inputCol="_type", outputCol="_type_ix", handleInvalid="keep"),
             VectorAssembler(inputCols=["_type_ix", *names], outputCol="_features"),
             GBTRegressor(
-                featuresCol="_features", labelCol="_label", maxIter=60, maxDepth=5, maxBins=64, seed=SEED
+                featuresCol="_features", labelCol="_label", maxIter=20, maxDepth=5, maxBins=64, seed=SEED
             ),
         ]
     )

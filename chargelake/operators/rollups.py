@@ -35,36 +35,34 @@ def _site_children(lines: DataFrame) -> DataFrame:
     """Per site: its first document's address country and its kept
     connections (first child per connection ID), from one pass over the lines.
 
-    Each valid document becomes one row per kept child, or one row with a NULL
-    child when it keeps none, so sites without children still carry their
-    country. Two chained aggregations then deduplicate: first per
-    ``(poi_uuid, connection_id)``, then per ``poi_uuid``.
+    Each valid document becomes one row per child (one row with a NULL child
+    when it has none); children that are not kept carry a NULL connection ID,
+    so every document still carries its country. Two chained aggregations
+    then deduplicate: first per ``(poi_uuid, connection_id)``, then per
+    ``poi_uuid``.
     """
     valid = D.classify(lines).where(F.col("valid"))
     doc = F.col("doc")
-    arr = J.as_array(J.field(doc, "$.Connections"))
-    indexed = F.transform(arr, lambda c, i: F.struct(i.alias("child_pos"), c.alias("child")))
-
-    def kept(e):
-        id_v = J.field(e["child"], "$.ID")
-        return (J.kind(e["child"]) == "object") & J.truthy(id_v) & J.integer_id(id_v).isNotNull()
-
-    children = F.transform(
-        F.filter(indexed, kept),
-        lambda e: F.struct(
-            J.integer_id(J.field(e["child"], "$.ID")).alias("connection_id"),
-            e["child_pos"].alias("child_pos"),
-            J.as_double(J.field(e["child"], "$.PowerKW")).alias("power_kw"),
-        ),
-    )
-    per_doc = valid.select(
+    per_child = valid.select(
         J.key_text(J.field(doc, "$.UUID")).alias("poi_uuid"),
         F.struct(
             "source_path",
             "pos",
             J.as_string(J.field(doc, "$.AddressInfo.Country.ISOCode")).alias("country"),
         ).alias("_doc"),
-        F.explode_outer(children).alias("_c"),
+        F.posexplode_outer(J.as_array(J.field(doc, "$.Connections"))).alias("child_pos", "child"),
+    )
+    child = F.col("child")
+    id_v = J.field(child, "$.ID")
+    kept = (J.kind(child) == "object") & J.truthy(id_v) & J.integer_id(id_v).isNotNull()
+    per_doc = per_child.select(
+        "poi_uuid",
+        "_doc",
+        F.struct(
+            F.when(kept, J.integer_id(id_v)).alias("connection_id"),
+            F.col("child_pos").cast("int").alias("child_pos"),
+            F.when(kept, J.as_double(J.field(child, "$.PowerKW"))).alias("power_kw"),
+        ).alias("_c"),
     )
     per_key = per_doc.groupBy("poi_uuid", F.col("_c.connection_id").alias("connection_id")).agg(
         F.min("_doc").alias("_doc"),

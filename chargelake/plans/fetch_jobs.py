@@ -27,16 +27,19 @@ def _tables(spark: SparkSession, base: str):
 
 
 def country_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Per fetch run, its distinct requested codes upper-cased (NULL list: every ISO code)."""
     runs, iso, _ = _tables(spark, base)
     return FD.worklist(runs, iso)
 
 
 def validate_country_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each work-list code as ok, bad_length or unknown, before any request."""
     runs, iso, _ = _tables(spark, base)
     return FD.validate_codes(FD.worklist(runs, iso), iso)
 
 
 def feed_response_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each recorded API response classified, with its document count."""
     _, _, responses = _tables(spark, base)
     return FD.classify_responses(responses).select("response_id", "country_code", "status", "n_documents")
 
@@ -48,6 +51,7 @@ def _first_ok_time(responses: DataFrame) -> DataFrame:
 
 
 def pending_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, the valid countries not landed by an ok response before the run started."""
     runs, iso, responses = _tables(spark, base)
     valid = FD.validate_codes(FD.worklist(runs, iso), iso).where(F.col("status") == "ok")
     with_start = valid.join(runs.select("run_id", "started_at"), "run_id")
@@ -155,6 +159,7 @@ def resume_fetch_after_stop(spark: SparkSession, base: str, stop_after_wave: int
 
 
 def feed_max_results(spark: SparkSession, base: str) -> DataFrame:
+    """Elements of ok responses within each request's max_results cap, with their UUID."""
     _, _, responses = _tables(spark, base)
     elements = FD.response_elements(FD.classify_responses(responses))
     cap = F.col("max_results")
@@ -163,12 +168,14 @@ def feed_max_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def safe_json_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Each successful response body read as a landed file: its state and document count."""
     _, _, responses = _tables(spark, base)
     files = responses.where(F.col("http_status") == 200)
     return FD.scan_status(files).select("response_id", "status", "n_documents")
 
 
 def feed_health_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Per requested country: responses per status, documents returned, failure rate."""
     _, _, responses = _tables(spark, base)
     c = FD.classify_responses(responses).select("country_code", "status", "n_documents")
     s = F.col("status")

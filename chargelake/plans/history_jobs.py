@@ -42,6 +42,7 @@ def snapshot_connections(valid: DataFrame) -> DataFrame:
 
 
 def site_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """One row per content version of each site with its validity interval."""
     sites = snapshot_sites(_valid(spark, base))
     w = Window.partitionBy("poi_uuid").orderBy("fetched_at")
     starts = sites.withColumn("_prev", F.lag("payload_hash").over(w)).where(
@@ -60,6 +61,7 @@ def site_change_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sites_changing_country(spark: SparkSession, base: str) -> DataFrame:
+    """Appearances whose country differs from the site's previous appearance."""
     sites = snapshot_sites(_valid(spark, base), digest=False)
     w = Window.partitionBy("poi_uuid").orderBy("fetched_at")
     with_prev = sites.select(
@@ -75,6 +77,7 @@ def sites_changing_country(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of operational status changes between consecutive appearances."""
     status = J.as_string(J.field(F.col("doc"), "$.StatusType.Title"))
     sites = snapshot_sites(_valid(spark, base), digest=False, extra={"status": status})
     w = Window.partitionBy("poi_uuid").orderBy("fetched_at")
@@ -87,6 +90,7 @@ def status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def connection_power_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Appearances of a connection whose power differs from its previous appearance."""
     conns = snapshot_connections(_valid(spark, base))
     w = Window.partitionBy("poi_uuid", "connection_id").orderBy("fetched_at")
     with_prev = conns.select(

@@ -30,6 +30,7 @@ def _valid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_site_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct loaded line with its parse status, UUID, numeric ID and child count."""
     return D.parse_summary(D.classify(_lines(spark, base)))
 
 
@@ -43,10 +44,12 @@ def rejected_site_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_pois(spark: SparkSession, base: str) -> DataFrame:
+    """Typed site rows of valid documents, before deduplication."""
     return D.site_rows(_valid(spark, base))
 
 
 def extract_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Typed connection rows of kept children of valid documents, before deduplication."""
     return D.connection_rows(_valid(spark, base)).drop("fetched_at")
 
 
@@ -61,14 +64,17 @@ def rejected_connections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coerce_connection_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Typed voltage, amperage and power of every kept child, with the raw voltage kind."""
     return D.coerced_numbers(_valid(spark, base))
 
 
 def overflow_fields_json(spark: SparkSession, base: str) -> DataFrame:
+    """The unmapped top-level fields of each valid document, packed into one JSON object."""
     return D.overflow_fields(_valid(spark, base))
 
 
 def site_payload_hashes(spark: SparkSession, base: str) -> DataFrame:
+    """Content digest of each extracted site row."""
     return D.with_site_digest(D.site_rows(_valid(spark, base))).select(
         "source_path", "pos", "poi_uuid", "payload_hash"
     )
@@ -79,6 +85,7 @@ def _object_lines(lines: DataFrame) -> DataFrame:
 
 
 def tag_source_country(spark: SparkSession, base: str) -> DataFrame:
+    """The file country of each object line next to the country its address claims."""
     return D.tag_source_country(_object_lines(_lines(spark, base)))
 
 
@@ -112,6 +119,7 @@ def consolidate_landing_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_document_per_site(spark: SparkSession, base: str) -> DataFrame:
+    """Per snapshot and UUID, the first valid line in ingest order and the number of lines."""
     rows = D.site_rows(_valid(spark, base), raw_json=False).select(
         "fetched_at", "poi_uuid", "source_path", "pos"
     )
@@ -148,6 +156,7 @@ def duplicate_uuid_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_country_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Valid documents whose address country is missing or differs from their file's."""
     valid = _valid(spark, base)
     rows = valid.select(
         "source_path",

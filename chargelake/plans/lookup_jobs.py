@@ -18,18 +18,22 @@ SHARED_TITLE = "Voltaro Supercharge Hub"
 
 
 def pois_by_country(spark: SparkSession, base: str, country: str | None = "DE") -> DataFrame:
+    """Stored sites of one country, matched exactly (default DE)."""
     return L.pois_by_country(scan_pois(spark, base), country)
 
 
 def pois_view(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored site with its country column renamed, for the map."""
     return L.pois_view(scan_pois(spark, base))
 
 
 def connections_view(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored connection without its JSON, timestamps and digest."""
     return L.connections_view(scan_connections(spark, base))
 
 
 def poi_titles(spark: SparkSession, base: str) -> DataFrame:
+    """The title of every stored site, duplicates and NULLs kept."""
     return L.poi_titles(scan_pois(spark, base))
 
 
@@ -41,19 +45,23 @@ def poi_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def map_points(spark: SparkSession, base: str) -> DataFrame:
+    """A longitude-first position and a two-line label per stored site."""
     return L.map_points(scan_pois(spark, base))
 
 
 def pois_with_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Stored sites with at least one stored connection, each once."""
     return L.pois_with_connections(scan_pois(spark, base), scan_connections(spark, base))
 
 
 def connections_of_poi(spark: SparkSession, base: str, title: str = SHARED_TITLE) -> DataFrame:
+    """Connection rows of the sites with the given exact title."""
     selected = scan_pois(spark, base).where(F.col("title") == F.lit(title))
     return L.connections_of_pois(scan_connections(spark, base), selected)
 
 
 def poi_with_children(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored site with its connections nested, ordered by id."""
     return L.poi_with_children(scan_pois(spark, base), scan_connections(spark, base))
 
 
@@ -63,38 +71,46 @@ def connections_with_site(spark: SparkSession, base: str) -> DataFrame:
 
 
 def connection_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of stored connections of every stored site, zero included."""
     return L.connection_counts(scan_pois(spark, base), scan_connections(spark, base))
 
 
 def default_poi_by_locale(spark: SparkSession, base: str) -> DataFrame:
+    """Per viewer locale, the site the map opens on."""
     return L.default_pois(scan_pois(spark, base), read_table(spark, base, "map_requests"))
 
 
 def poi_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Per picked title, the lowest site UUID with exactly that title."""
     return L.titles_to_sites(scan_pois(spark, base), read_table(spark, base, "map_requests")).select(
         "title", "poi_uuid"
     )
 
 
 def resolve_map_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every map lookup served: the chosen site, its details and connection count."""
     return L.resolve_requests(
         scan_pois(spark, base), scan_connections(spark, base), read_table(spark, base, "map_requests")
     )
 
 
 def country_charging_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored country: sites, sites with connections, connections, power, fast connections."""
     return R.country_charging_summary(scan_pois(spark, base), scan_connections(spark, base))
 
 
 def power_by_connection_type(spark: SparkSession, base: str) -> DataFrame:
+    """Power statistics per connection type, with an exact median."""
     return R.power_by_connection_type(scan_connections(spark, base))
 
 
 def grid_cell_density(spark: SparkSession, base: str) -> DataFrame:
+    """Per one-degree cell: stored sites, their connections and total power."""
     return R.grid_cell_density(scan_pois(spark, base), scan_connections(spark, base))
 
 
 def title_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Stored titles keyed without case, Unicode form or spacing, with their sites."""
     return R.title_search_index(scan_pois(spark, base))
 
 

@@ -259,43 +259,48 @@ def number_json(d: Column) -> Column:
 
 def with_number_json(df: DataFrame, cols: list[str], suffix: str = "_json") -> DataFrame:
     """Add ``<col><suffix>``: each DOUBLE column of ``cols`` in canonical JSON
-    number form, as :func:`number_json`, with every intermediate value
-    computed once per row (no higher-order functions on the common path)."""
+    number form, as :func:`number_json`.
+
+    Intermediate values of all columns are computed together in two one-row
+    generator steps, each once per row; only values whose Java text is not the
+    shortest (rare) take the slower search.
+    """
     from chargelake.functions.jsonvalue import compute_once
 
-    out = df
-    for c in cols:
-        d = F.col(c)
-        a = F.abs(d)
+    first = {}
+    for i, c in enumerate(cols):
+        a = F.abs(F.col(c))
         j = a.cast("string")
         mant = F.get(F.split(j, "E"), 0)
-        ex = F.coalesce(F.get(F.split(j, "E"), 1).try_cast("int"), F.lit(0))
-        ip = F.get(F.split(mant, r"\."), 0)
         fp = F.coalesce(F.get(F.split(mant, r"\."), 1), F.lit(""))
-        out = compute_once(out, _nj_ip=ip, _nj_fp=fp, _nj_ex=ex)
-        digits = F.regexp_replace(F.concat("_nj_ip", "_nj_fp"), r"^0+|0+$", "")
-        fp_col = F.col("_nj_fp")
-        zeros = F.length(fp_col) - F.length(F.regexp_replace(fp_col, r"^0+", ""))
-        n = F.when(F.col("_nj_ip") != "0", F.length("_nj_ip") + F.col("_nj_ex")).otherwise(F.col("_nj_ex") - zeros)
-        out = compute_once(out, _nj_digits=digits, _nj_n=n).drop("_nj_ip", "_nj_fp", "_nj_ex")
-        k = F.length("_nj_digits")
+        ip = F.get(F.split(mant, r"\."), 0)
+        ex = F.coalesce(F.get(F.split(j, "E"), 1).try_cast("int"), F.lit(0))
+        zeros = F.length(fp) - F.length(F.regexp_replace(fp, r"^0+", ""))
+        first[f"_nj{i}_d"] = F.regexp_replace(F.concat(ip, fp), r"^0+|0+$", "")
+        first[f"_nj{i}_n"] = F.when(ip != "0", F.length(ip) + ex).otherwise(ex - zeros)
+    out = compute_once(df, **first)
+    second = {}
+    for i, c in enumerate(cols):
+        a = F.abs(F.col(c))
+        digits, n = F.col(f"_nj{i}_d"), F.col(f"_nj{i}_n")
+        k = F.length(digits)
         shorter = F.printf(_sci_format(F.greatest(k - 2, F.lit(0))), a)
         suspect = (k > 1) & (shorter.try_cast("double") == a)
         found = _let(a, lambda x: _shortest_digits(x))
-        digits_final = F.when(suspect, found["digits"]).otherwise(F.col("_nj_digits"))
-        n_final = F.when(suspect, found["n"]).otherwise(F.col("_nj_n"))
-        out = compute_once(out, _nj_d=digits_final, _nj_k=F.length(digits_final), _nj_m=n_final).drop(
-            "_nj_digits", "_nj_n"
-        )
-        text = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), _es_body(F.col("_nj_d"), F.col("_nj_m")))
+        second[f"_nj{i}_s"] = F.when(suspect, found).otherwise(F.struct(digits.alias("digits"), n.alias("n")))
+    out = compute_once(out, **second)
+    for i, c in enumerate(cols):
+        d = F.col(c)
+        s_ = F.col(f"_nj{i}_s")
+        text = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), _es_body(s_["digits"], s_["n"]))
         out = out.withColumn(
             c + suffix,
             F.when(d.isNull(), F.lit("null"))
             .when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("string"))
             .when(d == 0, F.lit("0"))
             .otherwise(text),
-        ).drop("_nj_d", "_nj_k", "_nj_m")
-    return out
+        )
+    return out.drop(*first, *second)
 
 
 def _es_body(digits: Column, n: Column) -> Column:

@@ -16,16 +16,22 @@ overwrites rather than duplicates.
 * :func:`start_site_ingest` keeps, per snapshot and UUID, the winning line in
   ingest order whatever its arrival time, and after each micro-batch rebuilds
   the site rows of the touched UUIDs from the stored table and all winners, so
-  the final table equals applying the snapshots in order.
+  the final table equals applying the snapshots in order. Winners are kept
+  compacted (one row per snapshot and UUID), so each micro-batch reads state
+  proportional to the sites, not to every line ever landed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargelake.operators import documents as D
+from chargelake.operators.dedupe import first_per_key
 from chargelake.session import configure
 from chargelake.sources import fs
 from chargelake.specs import POIS
@@ -122,10 +128,26 @@ def start_site_ingest(
         rows = D.with_site_digest(D.site_rows(batch.where(F.col("valid")))).withColumn(
             "_batch_ts", utc_wall_clock(F.col("fetched_at"), tz)
         )
-        rows.write.mode("overwrite").parquet(f"{state}/winners_log/batch={batch_id:08d}")
+        fresh = first_per_key(rows, ["fetched_at", "poi_uuid"], ["source_path", "pos"])
+        fresh.write.mode("overwrite").parquet(f"{state}/arrivals/batch={batch_id:08d}")
         batch.unpersist()
-        touched = spark.read.parquet(f"{state}/winners_log/batch={batch_id:08d}").select("poi_uuid").distinct()
-        rebuild_sites(spark, stored_pois, f"{state}/winners_log", touched).write.mode("overwrite").parquet(
+        arrivals = spark.read.parquet(f"{state}/arrivals/batch={batch_id:08d}").drop("batch")
+        # Fold this batch's winners into the compacted winners table: one row
+        # per (snapshot, UUID), the first line in ingest order seen so far,
+        # written to a new folder and published by a pointer named by the
+        # batch. A replayed batch finds its pointer and reuses that table.
+        pointer = f"{state}/winners/_pointers/{batch_id:08d}.json"
+        if fs.exists(spark, pointer):
+            path = json.loads(fs.read_text(spark, pointer))["path"]
+        else:
+            current = _current_winners(spark, state)
+            merged = arrivals if current is None else current.unionByName(arrivals)
+            winners = first_per_key(merged, ["fetched_at", "poi_uuid"], ["source_path", "pos"])
+            path = f"{state}/winners/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            winners.write.parquet(path)
+            fs.write_text_atomically(spark, pointer, json.dumps({"path": path}))
+        touched = arrivals.select("poi_uuid").distinct()
+        rebuild_sites(spark, stored_pois, path, touched).write.mode("overwrite").parquet(
             f"{state}/sites/batch={batch_id:08d}"
         )
 
@@ -137,6 +159,15 @@ def start_site_ingest(
     )
 
 
+def _current_winners(spark: SparkSession, state: str) -> DataFrame | None:
+    """The latest published winners table (pointer files are named by batch)."""
+    names = [n for n in fs.list_names(spark, f"{state}/winners/_pointers") if n.endswith(".json")]
+    if not names:
+        return None
+    latest = json.loads(fs.read_text(spark, f"{state}/winners/_pointers/{max(names)}"))["path"]
+    return spark.read.parquet(latest)
+
+
 def rebuild_sites(spark: SparkSession, stored_pois: str, winners_log: str, touched: DataFrame) -> DataFrame:
     """Site rows of the ``touched`` UUIDs after applying, in snapshot order,
     each snapshot's winning line to the stored row.

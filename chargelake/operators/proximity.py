@@ -6,11 +6,11 @@ with their great-circle distance, so a 3-D grid gives exact, pole- and
 antimeridian-free neighbourhoods:
 
 * :func:`nearest_fast` finds, per site, the nearest other point of a target
-  set. Grid levels run from about 3 km cells to cells covering the sphere; at
-  each level a site is compared only with targets in its 3x3x3 block of
-  cells, and it is settled once the best target found is nearer than the
-  block's boundary (any target outside the block is at least that far).
-  Unsettled sites go on to the next, coarser level.
+  set. Five grid levels run from about 3 km cells to cells covering the
+  sphere; at each level a site is compared only with targets in its 3x3x3
+  block of cells, and it is settled once the best target found is nearer
+  than the block's boundary (any target outside the block is at least that
+  far). Unsettled sites go on to the next, coarser level.
 * :func:`proximity_clusters` links points sharing a key that lie within a
   distance, and labels connected components. Points in one grid cell whose
   diagonal is below the distance are linked by construction and collapse
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
 # Grid levels of the nearest search: cell edge lengths on the unit sphere,
-# from about 3 km (0.0005) growing four-fold up to 2, where one block of
+# from about 3 km (0.0005) growing eight-fold up to 2, where one block of
 # cells holds the whole sphere.
-NEAREST_LEVELS = [0.0005 * 4**k for k in range(8)] + [2.0]
+NEAREST_LEVELS = [0.0005 * 8**k for k in range(4)] + [2.0]
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 

@@ -142,3 +142,54 @@ def test_max_results(spark, base):
                 want.add((r["response_id"], i, uuid if isinstance(uuid, str) else None))
     got = {(r.response_id, r.pos, r.uuid) for r in fetch_jobs.feed_max_results(spark, base).collect()}
     assert got == want
+
+
+def _scan_state(body):
+    if body is None:
+        return "missing", None
+    v = RM.strict_loads(body)
+    if v is RM.MISSING:
+        return "malformed", None
+    if not RM.truthy(v):
+        return "empty", 0
+    if not isinstance(v, list):
+        return "not_array", None
+    return "ok", len(v)
+
+
+def test_safe_scan_and_health(spark, base):
+    _, _, resp = _load(base)
+    want = {r["response_id"]: _scan_state(r["body"]) for r in resp if r["http_status"] == 200}
+    got = {r.response_id: (r.status, r.n_documents) for r in fetch_jobs.safe_json_scan(spark, base).collect()}
+    assert got == want
+    health = {}
+    for r in resp:
+        s, n = _status(r)
+        h = health.setdefault(r["country_code"], {"requests": 0, "documents": 0, "failures": 0, "ok": 0})
+        h["requests"] += 1
+        h["ok"] += s == "ok"
+        h["documents"] += n if s == "ok" else 0
+        h["failures"] += s in ("network_error", "http_error")
+    got = {r.country_code: r for r in fetch_jobs.feed_health_by_country(spark, base).collect()}
+    assert got.keys() == health.keys()
+    for c, h in health.items():
+        g = got[c]
+        assert (g.requests, g.ok, g.documents) == (h["requests"], h["ok"], h["documents"])
+        assert g.network_errors + g.http_errors + g.invalid_json + g.not_array + g.empty + g.ok == g.requests
+        assert abs(g.failure_rate - h["failures"] / h["requests"]) < 1e-12
+
+
+def test_feed_source_answers_from_recorded_responses(spark, base):
+    runs, iso, resp = _load(base)
+    work = _worklist(runs, iso)
+    codes = {c for _r, c in work if len(c) == 2 and c in iso}
+    first = {}
+    for r in sorted(resp, key=lambda r: (r["requested_at"], r["response_id"])):
+        first.setdefault(r["country_code"], r)
+    got = {r.country_code: (r.http_status, r.status) for r in fetch_jobs.country_feed_source(spark, base).collect()}
+    assert set(got) == codes
+    for c in codes:
+        if c in first:
+            assert got[c] == (first[c]["http_status"], _status(first[c])[0])
+        else:
+            assert got[c] == (None, "network_error")

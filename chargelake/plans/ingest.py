@@ -157,7 +157,7 @@ class SnapshotMerge:
         return "chargelake_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:24]
 
     def _save_bucketed(self, df: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:
-        writer = df.write.bucketBy(self.buckets, *keys).sortBy(*keys).option("path", path)
+        writer = df.write.bucketBy(self.buckets, *keys).option("path", path)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.saveAsTable(self._catalog_name(path))
@@ -172,7 +172,7 @@ class SnapshotMerge:
             key_list = ", ".join(f"`{k}`" for k in keys)
             self.spark.sql(
                 f"CREATE TABLE {name} ({cols}) USING parquet{part} CLUSTERED BY ({key_list}) "
-                f"SORTED BY ({key_list}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                f"INTO {self.buckets} BUCKETS LOCATION '{path}'"
             )
             if partitioned:
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -13,11 +13,11 @@ with a small part of them:
 2. **Windows.** Where only the first token is equal, repeats begin or end inside the
    run. The suffixes at each of its windows are compared by their two halves.
 
-In each step sampled splitters range-partition the suffixes by their leading tokens,
-with the document as the last key so that no token can overload a bucket. A bucket
+In each step sampled splitters range-partition the suffixes by their leading tokens.
+Suffixes that share a very frequent token are dealt out to several buckets. A bucket
 sorts locally by multikey quicksort: later tokens are looked at only where earlier ones
-are equal. What a bucket can't tell about its first and last token is compared across
-the boundaries. Tokens are 64-bit hashes of their bytes; every decision rests on two.
+are equal. What a bucket can't tell about a token that other buckets hold too is compared
+across the boundaries. Tokens are 64-bit hashes of their bytes; every decision rests on two.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from chargelake.llm.storage import stored
 
 GRAM = 64
 CHUNK = 1 << 20
+#: Most suffixes with one leading token that a single bucket gets.
+GROUP = 1 << 15
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -118,12 +120,24 @@ def _compare_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_windows(span: int):
+    """Sort the suffixes at every window of a bucket's runs, whole groups at a time."""
     half = span // 2
 
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = _whole(batches)
         if rows is None:
             return
+        rows = rows.sort_values(["a", "part"], ignore_index=True)
+        anchors = rows["a"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+        at = 0
+        while at < len(rows):  # groups are independent, so memory is bounded by the largest
+            later = starts[starts > at]
+            end = int(later[min(np.searchsorted(later, at + GROUP // 4), len(later) - 1)]) if len(later) else len(rows)
+            yield from compare(rows.iloc[at:end])
+            at = end
+
+    def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         tokens, owner, place = [], [], []
         for number, data in enumerate(rows["bytes"]):
             hashes = _Hashes(np.frombuffer(data, dtype=np.uint8))
@@ -134,25 +148,23 @@ def _compare_windows(span: int):
         a, b = (np.concatenate(x).view(np.int64) for x in zip(*tokens))
         owner, place = np.concatenate(owner), np.concatenate(place)
         order, _, pair = multikey_order(a, b)
+
+        def entries(first: np.ndarray, last: np.ndarray, state: str) -> pd.DataFrame:
+            source = rows.iloc[owner[first]]
+            start = source["lo"].to_numpy()
+            return pd.DataFrame({"a": a[first], "b": b[first], "id": source["id"].to_numpy(), "mark": source["mark"].to_numpy(), "lo": start + place[first], "hi": start + place[last], "state": state})
+
         repeated = np.zeros(len(a), dtype=bool)
         repeated[order] = np.bincount(pair)[pair] > 1
-        # Windows in a row become one entry.
         found = np.flatnonzero(repeated)
-        opens = np.r_[True, (np.diff(found) > 1) | (np.diff(owner[found]) > 0)] if len(found) else np.empty(0, dtype=bool)
-        ends = np.r_[np.flatnonzero(opens)[1:], len(found)] - 1
-        yield entries(rows, owner, place, found[opens], found[ends], a, b, "repeated")
-        # The first and the last anchor of a bucket may continue in the next one.
-        anchors = rows["a"].to_numpy()
-        edge = (anchors == anchors.min()) | (anchors == anchors.max())
-        leads = order[np.r_[True, pair[1:] != pair[:-1]] | edge[owner[order]]]
-        leads = leads[edge[owner[leads]]]
-        leads = leads[np.unique(np.stack([a[leads], b[leads]]), axis=1, return_index=True)[1]] if len(leads) else leads
-        yield entries(rows, owner, place, leads, leads, a, b, "edge")
-
-    def entries(rows: pd.DataFrame, owner, place, first, last, a, b, state: str) -> pd.DataFrame:
-        source = rows.iloc[owner[first]]
-        start = source["lo"].to_numpy()
-        return pd.DataFrame({"a": a[first], "b": b[first], "id": source["id"].to_numpy(), "mark": source["mark"].to_numpy(), "lo": start + place[first], "hi": start + place[last], "state": state})
+        if len(found):  # windows in a row become one entry
+            opens = np.r_[True, (np.diff(found) > 1) | (np.diff(owner[found]) > 0)]
+            yield entries(found[opens], found[np.r_[opens[1:], True]], "repeated")
+        # A group dealt out to several buckets is compared across them, by one of each window.
+        leads = order[np.r_[True, pair[1:] != pair[:-1]]]
+        leads = leads[rows["divided"].to_numpy()[owner[leads]]]
+        if len(leads):
+            yield entries(leads, leads, "edge")
 
     return task
 
@@ -190,10 +202,14 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
 
     key = ["id", "mark"]
     entry = F.struct("a", "lo", "hi")
-    unsure = compared.where("not repeated").groupBy(*key).agg(F.collect_list(entry).alias("runs"))
+    unsure_runs = compared.where("not repeated")
+    unsure = unsure_runs.groupBy(*key).agg(F.collect_list(entry).alias("runs"))
     parts = texts.join(unsure, key).select("id", "mark", "data", F.explode("runs").alias("run"))
     parts = parts.select("run.a", "id", "mark", "run.lo", F.substring("data", F.col("run.lo") + 1, F.col("run.hi") - F.col("run.lo") + span).alias("bytes"))
-    checked = parts.repartitionByRange("a", "id", "lo").mapInPandas(_compare_windows(span), "a long, b long, id long, mark int, lo int, hi int, state string")
+    large = unsure_runs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP)
+    parts = parts.join(large, "a", "left").withColumn("divided", F.col("n").isNotNull())
+    parts = parts.withColumn("part", F.when(F.col("divided"), F.pmod(F.xxhash64("id", "mark", "lo"), F.ceil(F.col("n") / GROUP))).otherwise(0).cast("int")).drop("n")
+    checked = parts.repartitionByRange("a", "part").mapInPandas(_compare_windows(span), "a long, b long, id long, mark int, lo int, hi int, state string")
     checked = stored(checked, "repeated-windows")
     place = F.struct("id", "mark", "lo", "hi")
     # Each bucket names a window at most once, so a list is no longer than the number of buckets.

@@ -111,7 +111,7 @@ def nearest(
     parts = []
     for number in range(portions):
         portion = asked.where((F.size("v") == (width or 0)) & (F.pmod(F.xxhash64("id"), F.lit(portions)) == number)).orderBy("id").collect()
-        sent = spark.sparkContext.broadcast((np.array([r.id for r in portion], dtype=np.int64), np.array([r.v for r in portion], dtype=float).reshape(len(portion), -1)))
+        sent = spark.sparkContext.broadcast((np.array([r.id for r in portion], dtype=np.int64), np.array([r.v for r in portion], dtype=float).reshape(len(portion), width or 0)))
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             query_ids, points = sent.value

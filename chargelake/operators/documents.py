@@ -110,8 +110,8 @@ def parse_summary(classified: DataFrame) -> DataFrame:
 def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """Typed site rows of valid documents (before deduplication).
 
-    ``raw_json`` is the canonical JSON of the document with its top-level
-    ``country_code`` set to the file country; the table's ``country_code``
+    ``raw_json`` is the document's JSON, numbers with all their digits, with its
+    top-level ``country_code`` set to the file country; the table's ``country_code``
     column still comes from the address. Pass ``raw_json=False`` when the
     column is not needed, to skip printing every document. ``extra`` adds
     columns computed from ``doc``.
@@ -133,7 +133,7 @@ def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column]
     if not raw_json:
         return rows
     tagged = J.text_with_top_level_field(doc, "country_code", F.col("country_tag"))
-    return C.with_canonical_text(rows, tagged, "raw_json").drop("doc", "country_tag")
+    return rows.withColumn("raw_json", tagged).drop("doc", "country_tag")
 
 
 def _site_digest(lat_json: Column, lon_json: Column, raw_json: Column) -> Column:
@@ -153,11 +153,14 @@ def _site_digest(lat_json: Column, lon_json: Column, raw_json: Column) -> Column
 
 def with_site_digest(rows: DataFrame, raw_json: Column | None = None) -> DataFrame:
     """Add ``payload_hash``: SHA-256 of the canonical JSON of the site row.
-    ``raw_json`` (default: the column) enters as the JSON value it holds,
-    being canonical text already."""
+    The document enters as canonical text: ``raw_json`` where given, otherwise
+    made from the column of that name."""
     staged = C.with_number_json(rows, ["latitude", "longitude"])
-    digest = _site_digest(F.col("latitude_json"), F.col("longitude_json"), raw_json if raw_json is not None else F.col("raw_json"))
-    return staged.withColumn("payload_hash", digest).drop("latitude_json", "longitude_json")
+    if raw_json is None:
+        staged = C.with_canonical_text(staged, F.col("raw_json"), "raw_canonical")
+        raw_json = F.col("raw_canonical")
+    digest = _site_digest(F.col("latitude_json"), F.col("longitude_json"), raw_json)
+    return staged.withColumn("payload_hash", digest).drop("latitude_json", "longitude_json", "raw_canonical")
 
 
 def _children(valid: DataFrame) -> DataFrame:
@@ -189,7 +192,7 @@ def classify_children(valid: DataFrame) -> DataFrame:
 def connection_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
     """Typed connection rows: children that are objects with a truthy integer ID.
 
-    ``raw_json`` is the canonical JSON of the child; ``raw_json=False`` skips it.
+    ``raw_json`` is the JSON of the child, numbers with all their digits; ``raw_json=False`` skips it.
     """
     child = F.col("child")
     rows = (
@@ -211,13 +214,13 @@ def connection_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
     )
     if not raw_json:
         return rows
-    return C.with_canonical_json(rows, child, "raw_json").drop("child")
+    return rows.withColumn("raw_json", F.to_json(child)).drop("child")
 
 
 def with_connection_digest(rows: DataFrame) -> DataFrame:
     """Add ``payload_hash``: SHA-256 of the canonical JSON of the connection
     row's seven value columns."""
-    staged = C.with_number_json(rows, ["power_kw"])
+    staged = C.with_canonical_text(C.with_number_json(rows, ["power_kw"]), F.col("raw_json"), "raw_canonical")
     digest = C.sha256_hex(
         C.object_json(
             {
@@ -226,12 +229,12 @@ def with_connection_digest(rows: DataFrame) -> DataFrame:
                 "connection_type": C.json_string(F.col("connection_type")),
                 "poi_uuid": C.json_string(F.col("poi_uuid")),
                 "power_kw": F.col("power_kw_json"),
-                "raw_json": F.coalesce(F.col("raw_json"), F.lit("null")),
+                "raw_json": F.coalesce(F.col("raw_canonical"), F.lit("null")),
                 "voltage": C.int_json(F.col("voltage")),
             }
         )
     )
-    return staged.withColumn("payload_hash", digest).drop("power_kw_json")
+    return staged.withColumn("payload_hash", digest).drop("power_kw_json", "raw_canonical")
 
 
 def coerced_numbers(valid: DataFrame) -> DataFrame:
@@ -273,9 +276,9 @@ def overflow_fields(valid: DataFrame) -> DataFrame:
         "pos",
         J.key_text(J.field(F.col("doc"), "$.UUID")).alias("poi_uuid"),
         F.array_sort(F.map_keys(F.col("_extra"))).alias("overflow_keys"),
-        F.parse_json(F.to_json(F.col("_extra"))).alias("_packed"),
+        F.to_json(F.parse_json(F.to_json(F.col("_extra")))).alias("overflow"),
     )
-    return C.with_canonical_json(rows, F.col("_packed"), "overflow").drop("_packed")
+    return rows
 
 
 def tag_source_country(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.operators.components import connected_components
+
 EARTH_RADIUS_KM = 6371.0088
 # Grid levels of the nearest search: cell edge lengths on the unit sphere,
 # from about 3 km (0.0005) growing eight-fold up to 2, where one block of
@@ -144,7 +146,7 @@ def nearest_fast(
 
 
 def proximity_clusters(
-    spark: SparkSession, points: DataFrame, key: str, max_km: float, work_dir: str, max_rounds: int = 64
+    spark: SparkSession, points: DataFrame, key: str, max_km: float, work_dir: str
 ) -> DataFrame:
     """Connected components of points (poi_uuid, latitude, longitude, key)
     linked when they share ``key`` and lie within ``max_km``. Returns every
@@ -200,26 +202,11 @@ def proximity_clusters(
         )
         .distinct()
     )
-    both = links.select(F.col("_a").alias("_s"), F.col("_b").alias("_t")).unionByName(
-        links.select(F.col("_b").alias("_s"), F.col("_a").alias("_t"))
-    )
-    both.write.mode("overwrite").parquet(f"{work_dir}/links")
-    both = spark.read.parquet(f"{work_dir}/links")
-    labels = nodes.select(F.struct(*node_cols).alias("_n"), "_label")
-    for rnd in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("_n", "_s"), "_s").groupBy(F.col("_t").alias("_n")).agg(
-            F.min("_label").alias("_in")
-        )
-        updated = labels.join(incoming, "_n", "left").select(
-            "_n", F.least("_label", F.coalesce("_in", "_label")).alias("_label"), (F.col("_in") < F.col("_label")).alias("_changed")
-        )
-        path = f"{work_dir}/labels_{rnd:03d}"
-        updated.write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
-        if labels.where(F.col("_changed")).isEmpty():
-            break
-        labels = labels.drop("_changed")
-    labels = labels.select("_n", "_label")
+    named = nodes.select(F.struct(*node_cols).alias("_n"), "_label")
+    groups = named.join(connected_components(spark, links, "_a", "_b"), F.col("_n") == F.col("node"), "left")
+    groups = groups.select("_n", "_label", F.coalesce("component", "_n").alias("_group"))
+    lowest = groups.groupBy("_group").agg(F.min("_label").alias("_lowest"))
+    labels = groups.join(lowest, "_group").select("_n", F.col("_lowest").alias("_label"))
     labelled = pts.withColumn("_n", F.struct(*node_cols)).join(labels, "_n").select(
         "poi_uuid", F.col("_label").alias("cluster_id")
     )

@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 
 from chargelake.operators import documents as D
 from chargelake.operators import merge as M
+from chargelake.operators.constraints import violations
 from chargelake.operators.dedupe import first_per_key
 from chargelake.session import configure, session_time_zone
 from chargelake.sources import fs
@@ -73,6 +74,10 @@ def connection_batches(valid: DataFrame) -> DataFrame:
     )
 
 
+class ConstraintViolation(ValueError):
+    """Merged tables that may not be published."""
+
+
 @dataclass
 class Commit:
     index: int
@@ -102,7 +107,21 @@ class SnapshotMerge:
         self.site_spec = site_spec
         self.conn_spec = connection_spec
         self.tz = session_time_zone(spark)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self._held: list[DataFrame] = []
+        self.buckets = self._bucket_count(buckets)
+
+    def _bucket_count(self, wanted: int | None) -> int:
+        """The number of buckets of the state's tables, fixed by its first run.
+
+        Spark reads a bucketed table wrongly under any other number, so a
+        restarted job takes the recorded one, whatever its session's settings.
+        """
+        record = f"{self.state}/_buckets.json"
+        if fs.exists(self.spark, record):
+            return int(json.loads(fs.read_text(self.spark, record))["buckets"])
+        buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        fs.write_text_atomically(self.spark, record, json.dumps({"buckets": buckets}))
+        return buckets
 
     # -- staging -------------------------------------------------------------
 
@@ -124,7 +143,8 @@ class SnapshotMerge:
         if self._staged_path(table) is not None:
             return
         path = f"{self.state}/staged/{table}-{uuid.uuid4().hex[:12]}"
-        self._save_bucketed(batches, path, keys, partition_by="snapshot")
+        # Grouped by bucket first, so that a snapshot gets one file per bucket.
+        self._save_bucketed(batches.repartition(self.buckets, *keys), path, keys, partition_by="snapshot")
         fs.write_text_atomically(self.spark, f"{self.state}/staged/_{table}.json", json.dumps({"path": path}))
 
     def stage(self, valid: DataFrame) -> None:
@@ -223,7 +243,8 @@ class SnapshotMerge:
             hash_col=spec.hash_col,
             audit=list(spec.audit),
             carry=["source_path", "pos", "child_pos"],
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)  # joined once for the three uses below
+        self._held.append(merged)
         start = table.select(F.coalesce(F.max(spec.surrogate), F.lit(0))).scalar()
         inserted = M.dense_ids(
             merged.where(F.col("_action") == "inserted").drop(spec.surrogate),
@@ -233,7 +254,11 @@ class SnapshotMerge:
         )
         others = merged.where(F.col("_action") != "inserted")
         cols = spec.columns + ["_action"]
-        return others.select(*cols).unionByName(inserted.select(*cols))
+        return others.select(*cols).unionByName(inserted.select(*cols)).repartition(self.buckets, *spec.keys)
+
+    def _release(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
 
     def run(
         self,
@@ -278,13 +303,23 @@ class SnapshotMerge:
                 conn_path, conn_counts = self._write_version("connections", index, merged_c, conn_path)
                 log.info("snapshot %s connections: %s", snap, conn_counts)
                 counts["connections"] = conn_counts
+                self._release()
                 hook("connections_written", index)
+                self._refuse_violations(site_path, conn_path)
             self._publish(Commit(index, snap, site_path, conn_path, counts))
             hook("committed", index)
             if until is not None and snap == until:
                 break
         return self.commits()
 
+    def _refuse_violations(self, site_path: str, conn_path: str) -> None:
+        """Raise before a commit whose tables break a constraint; the last one stays."""
+        sites = self._open_bucketed(site_path, self.site_spec.keys)
+        breaches = violations(sites, self._open_bucketed(conn_path, self.conn_spec.keys)).take(5)
+        if breaches:
+            found = "; ".join(f"{b.table_name} {b.rule} {b.key_text}" for b in breaches)
+            raise ConstraintViolation(f"not published, constraints broken: {found}")
+
     def _write_version(self, table: str, index: int, merged: DataFrame, previous: str | None):
         """Write the merged rows as a new version while counting the actions
         in the same pass. Returns the path to publish (the previous version
@@ -340,7 +375,9 @@ class SnapshotMerge:
             if self.conn_spec is not None:
                 conn_path = self._new_version("connections", index)
                 self._save_bucketed(conn_merged.drop("_action"), conn_path, self.conn_spec.keys)
+                self._refuse_violations(pois_path, conn_path)
             self._publish(Commit(index, snapshot, pois_path, conn_path, counts))
+        self._release()
         return counts
 
     def latest(self) -> tuple[DataFrame, DataFrame | None]:
@@ -361,7 +398,7 @@ class SnapshotMerge:
 
 def snapshot_instant(snapshot: Column) -> Column:
     """The snapshot label (UTC ``yyyyMMdd'T'HHmmss``) back as a TIMESTAMP."""
-    return F.to_utc_timestamp(F.to_timestamp(snapshot, "yyyyMMdd'T'HHmmss"), "UTC")
+    return F.to_timestamp(F.concat(snapshot, F.lit("Z")), "yyyyMMdd'T'HHmmssX")
 
 
 def two_batch_site_actions(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame:

@@ -192,7 +192,8 @@ def ingest_counts_by_country(spark: SparkSession, base: str) -> DataFrame:
 def late_landing_report(spark: SparkSession, base: str) -> DataFrame:
     """Per snapshot and file country (``all`` for consolidated files): lines,
     lines landed a week or more after their fetch, and the worst delay."""
-    docs = D.distinct_lines(read_table(spark, base, "site_documents"))
+    columns = ["source_path", "pos", "fetched_at", "landed_at"]
+    docs = D.distinct_lines(read_table(spark, base, "site_documents").select(*columns))
     name = D.file_name(F.col("source_path"))
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     rows = docs.select(

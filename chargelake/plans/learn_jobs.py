@@ -51,12 +51,14 @@ def impute_missing_power(spark: SparkSession, base: str) -> DataFrame:
     feats, names = _numeric_features(conns, ["voltage", "amperage"])
     feats = feats.withColumn("_type", F.coalesce("connection_type", F.lit("(none)")))
     train = feats.where(F.col("power_kw") > 0).withColumn("_label", F.log("power_kw"))
+    # A tree needs a bin for each type, and one for types unseen in training.
+    types = feats.agg(F.count_distinct("_type")).first()[0]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="_type", outputCol="_type_ix", handleInvalid="keep"),
             VectorAssembler(inputCols=["_type_ix", *names], outputCol="_features"),
             GBTRegressor(
-                featuresCol="_features", labelCol="_label", maxIter=20, maxDepth=5, maxBins=64, seed=SEED
+                featuresCol="_features", labelCol="_label", maxIter=20, maxDepth=5, maxBins=max(64, types + 2), seed=SEED
             ),
         ]
     )
@@ -65,7 +67,7 @@ def impute_missing_power(spark: SparkSession, base: str) -> DataFrame:
     err = (
         scored.where(F.col("power_kw") > 0)
         .select((F.abs(F.col("predicted_kw") - F.col("power_kw")) / F.col("power_kw")).alias("e"))
-        .agg(F.median("e"))
+        .agg(F.percentile_approx("e", 0.5))
         .first()[0]
     )
     run = new_run_dir(spark, "power_model")

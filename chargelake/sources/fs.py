@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and write times of a table's files, as one text."""
+    fs, p, _ = _fs(spark, path)
+    files = fs.listStatus(p)
+    return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` through a temporary name and a rename, so
     readers see the whole file or none of it."""

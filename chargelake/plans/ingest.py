@@ -386,6 +386,20 @@ class SnapshotMerge:
         conns = self.spark.read.parquet(last.connections) if last.connections else None
         return pois, conns
 
+    def version_log(self) -> DataFrame:
+        """Per committed snapshot, the versions of both tables, their rows and how
+        many of them the snapshot inserted or updated. Versions stay readable."""
+        rows = []
+        for c in self.commits():
+            changed = [c.counts[t]["inserted"] + c.counts[t]["updated"] for t in ("pois", "connections")]
+            sizes = [self.spark.read.parquet(path).count() for path in (c.pois, c.connections)]
+            rows.append((c.snapshot, version_number(c.pois), version_number(c.connections), *sizes, *changed))
+        schema = (
+            "snapshot string, pois_version bigint, connections_version bigint, n_pois bigint, "
+            "n_connections bigint, pois_changed bigint, connections_changed bigint"
+        )
+        return self.spark.createDataFrame(rows, schema)
+
     def action_log(self) -> DataFrame:
         """Per committed snapshot and table: attempted, inserted, updated, skipped."""
         rows = []
@@ -396,6 +410,11 @@ class SnapshotMerge:
         return self.spark.createDataFrame(rows, schema)
 
 
+def version_number(path: str) -> int:
+    """The number in a version folder's name; it grows with every new version."""
+    return int(path.rsplit("/v", 1)[1].split("-")[0])
+
+
 def snapshot_instant(snapshot: Column) -> Column:
     """The snapshot label (UTC ``yyyyMMdd'T'HHmmss``) back as a TIMESTAMP."""
     return F.to_timestamp(F.concat(snapshot, F.lit("Z")), "yyyyMMdd'T'HHmmssX")

@@ -97,3 +97,12 @@ def test_components(spark):
     rows = connected_components(spark, spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert {r.node: r.component for r in rows} == {i: 0 for i in range(101)} | {200: 200, 201: 200, 202: 200}
     assert connected_components(spark, spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_version_log_names_readable_versions(spark, scratch):
+    job = SnapshotMerge(spark, f"{scratch}/d", buckets=2)
+    job.run(None, None, _lines(spark))
+    first, second = job.version_log().orderBy("snapshot").collect()
+    assert (first.n_pois, first.pois_changed, second.n_pois, second.connections_changed) == (40, 40, 40, 40)
+    assert first.pois_version < second.pois_version
+    assert spark.read.parquet(job.commits()[0].pois).where("title like '%week 0'").count() == 40

@@ -125,49 +125,47 @@ class SnapshotMerge:
 
     # -- staging -------------------------------------------------------------
 
-    def _staged_path(self, table: str) -> str | None:
-        pointer = f"{self.state}/staged/_{table}.json"
+    def staged(self, table: str) -> dict[str, list[str]]:
+        """Per staged load, the folder of its batches and their snapshots."""
+        folder, found = f"{self.state}/staged/_{table}", {}
+        for load in fs.list_names(self.spark, folder):
+            if load.endswith(".json"):
+                path = json.loads(fs.read_text(self.spark, f"{folder}/{load}"))["path"]
+                names = fs.list_names(self.spark, path)
+                found[path] = [n.split("=", 1)[1] for n in names if n.startswith("snapshot=")]
+        return found
+
+    def _stage_one(self, table: str, batches: DataFrame, keys: Sequence[str], load: str) -> None:
+        pointer = f"{self.state}/staged/_{table}/{load}.json"
         if fs.exists(self.spark, pointer):
-            return json.loads(fs.read_text(self.spark, pointer))["path"]
-        return None
-
-    @property
-    def staged_sites(self) -> str | None:
-        return self._staged_path("pois")
-
-    @property
-    def staged_connections(self) -> str | None:
-        return self._staged_path("connections")
-
-    def _stage_one(self, table: str, batches: DataFrame, keys: Sequence[str]) -> None:
-        if self._staged_path(table) is not None:
             return
         path = f"{self.state}/staged/{table}-{uuid.uuid4().hex[:12]}"
         # Grouped by bucket first, so that a snapshot gets one file per bucket.
         self._save_bucketed(batches.repartition(self.buckets, *keys), path, keys, partition_by="snapshot")
-        fs.write_text_atomically(self.spark, f"{self.state}/staged/_{table}.json", json.dumps({"path": path}))
+        fs.write_text_atomically(self.spark, pointer, json.dumps({"path": path}))
 
-    def stage(self, valid: DataFrame) -> None:
-        """Write every snapshot's deduplicated batches once (kept on restart),
-        bucketed by the merge key and partitioned by snapshot."""
+    def stage(self, valid: DataFrame, load: str = "first") -> None:
+        """Write every snapshot's deduplicated batches once per ``load`` (kept on
+        restart), bucketed by the merge key and partitioned by snapshot."""
         snap = F.date_format(utc_wall_clock(F.col("fetched_at"), self.tz), "yyyyMMdd'T'HHmmss")
         # Both batches come from the same parsed documents: keep them (memory,
         # spilling to disk) for the two writes instead of parsing twice.
         valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        self._stage_one("pois", site_batches(valid).withColumn("snapshot", snap), self.site_spec.keys)
+        self._stage_one("pois", site_batches(valid).withColumn("snapshot", snap), self.site_spec.keys, load)
         if self.conn_spec is not None:
             self._stage_one(
-                "connections", connection_batches(valid).withColumn("snapshot", snap), self.conn_spec.keys
+                "connections", connection_batches(valid).withColumn("snapshot", snap), self.conn_spec.keys, load
             )
         valid.unpersist()
 
     def snapshots(self) -> list[str]:
-        path = self.staged_sites
-        names = fs.list_names(self.spark, path) if path else []
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith("snapshot="))
+        return sorted({s for snapshots in self.staged("pois").values() for s in snapshots})
 
-    def _batch(self, path: str, snapshot: str, keys: Sequence[str]) -> DataFrame:
-        df = self._open_bucketed(path, keys, partitioned=True).where(F.col("snapshot") == F.lit(snapshot))
+    def _batch(self, table: str, snapshot: str) -> DataFrame:
+        """The staged rows of ``snapshot``; none where its sites have no connections."""
+        path = max(self.staged(table).items(), key=lambda load: snapshot in load[1])[0]
+        spec = self.site_spec if table == "pois" else self.conn_spec
+        df = self._open_bucketed(path, spec.keys, partitioned=True).where(F.col("snapshot") == F.lit(snapshot))
         return df.withColumn("_batch_ts", utc_wall_clock(F.col("fetched_at"), self.tz))
 
     # -- bucketed tables -----------------------------------------------------
@@ -267,30 +265,30 @@ class SnapshotMerge:
         valid: DataFrame,
         until: str | None = None,
         stop_hook: StopHook | None = None,
-        only: Sequence[str] | None = None,
+        load: str = "first",
     ) -> list[Commit]:
-        """Stage, then apply every snapshot after the last commit.
+        """Stage, then apply every snapshot that has no commit yet.
 
         ``pois`` and ``connections`` are the tables before the first snapshot.
-        ``only`` restricts the run to the named snapshots; ``until`` stops after
-        the given one. ``stop_hook(step, index)`` is called after each step
+        ``load`` names the input: each load is staged once, so later snapshots
+        come under a new name. They must be later than those already merged.
+        ``until`` stops after the given one. ``stop_hook(step, index)`` is called after each step
         (``staged``, ``pois_written``, ``connections_written``, ``committed``);
         raising from it simulates a stop.
         """
-        self.stage(valid)
+        self.stage(valid, load)
         hook = stop_hook or (lambda _step, _i: None)
         hook("staged", -1)
         done = self.commits()
         site_path = done[-1].pois if done else None
         conn_path = done[-1].connections if done else None
-        snaps = self.snapshots()
-        if only is not None:
-            snaps = [s for s in snaps if s in set(only)]
-        for index, snap in enumerate(snaps):
-            if index < len(done):
-                continue
+        merged_before = {c.snapshot for c in done}
+        todo = [s for s in self.snapshots() if s not in merged_before]
+        if todo and done and todo[0] < max(merged_before):
+            raise ValueError(f"snapshot {todo[0]} is older than the merged {max(merged_before)}")
+        for index, snap in enumerate(todo, start=done[-1].index + 1 if done else 0):
             site_table = self._read(site_path, pois, self.site_spec)
-            merged = self.merge_sites(site_table, self._batch(self.staged_sites, snap, self.site_spec.keys))
+            merged = self.merge_sites(site_table, self._batch("pois", snap))
             site_path, site_counts = self._write_version("pois", index, merged, site_path)
             log.info("snapshot %s pois: %s", snap, site_counts)
             hook("pois_written", index)
@@ -298,7 +296,7 @@ class SnapshotMerge:
             if self.conn_spec is not None:
                 conn_table = self._read(conn_path, connections, self.conn_spec)
                 merged_c = self.merge_connections(
-                    conn_table, self._batch(self.staged_connections, snap, self.conn_spec.keys)
+                    conn_table, self._batch("connections", snap)
                 )
                 conn_path, conn_counts = self._write_version("connections", index, merged_c, conn_path)
                 log.info("snapshot %s connections: %s", snap, conn_counts)
@@ -357,13 +355,13 @@ class SnapshotMerge:
         counts = {}
         site_merged = self.merge_sites(
             self._open_bucketed(last.pois, self.site_spec.keys),
-            self._batch(self.staged_sites, snapshot, self.site_spec.keys),
+            self._batch("pois", snapshot),
         )
         counts["pois"] = M.action_counts(site_merged).first().asDict()
         if self.conn_spec is not None:
             conn_merged = self.merge_connections(
                 self._open_bucketed(last.connections, self.conn_spec.keys),
-                self._batch(self.staged_connections, snapshot, self.conn_spec.keys),
+                self._batch("connections", snapshot),
             )
             counts["connections"] = M.action_counts(conn_merged).first().asDict()
         changed = any(c["inserted"] + c["updated"] for c in counts.values())
@@ -380,6 +378,30 @@ class SnapshotMerge:
         self._release()
         return counts
 
+    def add(self, pois: DataFrame, connections: DataFrame, valid: DataFrame, load: str) -> DataFrame:
+        """Merge a further load and return the rows it inserted or updated.
+
+        ``pois`` and ``connections`` are the tables before the first commit.
+        Columns: ``table_name``, the key columns, ``action`` and ``payload_hash``.
+        """
+        before = self.tables(pois, connections)
+        self.run(pois, connections, valid, load=load)
+        after = self.tables(pois, connections)
+        sites, children = (M.changed_rows(*pair, spec.keys) for *pair, spec in zip(before, after, (self.site_spec, self.conn_spec)))
+        sites = sites.withColumn("connection_id", F.lit(None).cast("bigint"))
+        named = sites.withColumn("table_name", F.lit("pois")).unionByName(children.withColumn("table_name", F.lit("connections")))
+        return named.select("table_name", "poi_uuid", "connection_id", "action", "payload_hash")
+
+    def tables(self, pois: DataFrame, connections: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both tables as last committed, or as given where nothing is."""
+        last = self.commits()[-1:]
+        if not last:
+            return self.site_spec.conform(pois), self.conn_spec.conform(connections)
+        return (
+            self._open_bucketed(last[0].pois, self.site_spec.keys),
+            self._open_bucketed(last[0].connections, self.conn_spec.keys),
+        )
+
     def latest(self) -> tuple[DataFrame, DataFrame | None]:
         last = self.commits()[-1]
         pois = self.spark.read.parquet(last.pois)

@@ -44,7 +44,7 @@ def test_later_merges_do_not_shuffle_the_tables(spark, data_dir):
     last = job.commits()[-1]
     snap = job.snapshots()[-1]
     merged = job.merge_sites(
-        job._open_bucketed(last.pois, ["poi_uuid"]), job._batch(job.staged_sites, snap, ["poi_uuid"])
+        job._open_bucketed(last.pois, ["poi_uuid"]), job._batch("pois", snap)
     )
     plan = _plan(merged)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan

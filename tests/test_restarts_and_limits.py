@@ -16,6 +16,7 @@ from chargelake.operators.components import connected_components
 from chargelake.operators.proximity import proximity_clusters
 from chargelake.plans.ingest import ConstraintViolation, SnapshotMerge, snapshot_instant
 from chargelake.sources import fs
+from chargelake.specs import CONNECTIONS, POIS
 
 EXACT = 9007199254740993  # a double can't hold it
 
@@ -61,7 +62,8 @@ def test_restart_with_other_partitions(spark, scratch):
     assert sites.where("title like '%week 1'").count() == 40
     assert {json.loads(r.raw_json)["Serial"] for r in sites.collect() + connections.collect()} == {EXACT}
     last = again.commits()[-1]
-    for folder in (last.pois, last.connections, f"{again.staged_sites}/snapshot={last.snapshot}"):
+    (staged,) = again.staged("pois")
+    for folder in (last.pois, last.connections, f"{staged}/snapshot={last.snapshot}"):
         assert len([n for n in fs.list_names(spark, folder) if n.endswith(".parquet")]) <= 6
 
 
@@ -106,3 +108,20 @@ def test_version_log_names_readable_versions(spark, scratch):
     assert (first.n_pois, first.pois_changed, second.n_pois, second.connections_changed) == (40, 40, 40, 40)
     assert first.pois_version < second.pois_version
     assert spark.read.parquet(job.commits()[0].pois).where("title like '%week 0'").count() == 40
+
+
+def test_later_snapshot_joins_the_same_state(spark, scratch):
+    valid = _lines(spark, snapshots=3).withColumn("week", F.split("source_path", "/")[1].cast("int"))
+    early, late = valid.where("week < 2").drop("week"), valid.where("week = 2 and pos < 10").drop("week")
+    empty = [spark.createDataFrame([], spec.schema) for spec in (POIS, CONNECTIONS)]
+    job = SnapshotMerge(spark, f"{scratch}/e", buckets=2)
+    assert job.add(*empty, early, "early").groupBy("table_name", "action").count().count() == 2
+    changed = job.add(*empty, late, "late").collect()
+    assert sorted((r.table_name, r.action) for r in changed) == [("connections", "updated")] * 10 + [("pois", "updated")] * 10
+    assert job.add(*empty, late, "late").count() == 0
+    whole = SnapshotMerge(spark, f"{scratch}/f", buckets=2)
+    whole.run(None, None, early.unionByName(late))
+    for one, other in zip(job.latest(), whole.latest()):
+        assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0
+    with pytest.raises(ValueError, match="older"):
+        job.run(None, None, early.withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp")), load="too old")

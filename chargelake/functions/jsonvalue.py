@@ -74,6 +74,50 @@ def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     )
 
 
+#: Longest text, in bytes, that becomes one VARIANT. A VARIANT holds at most 128 MiB
+#: and can be three times as large as its text.
+ONE_VARIANT = 16 << 20
+_STRICT_READER = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def _members(text: Column, mark: Column, kind: str) -> Column:
+    """The members of a JSON array or object, each a VARIANT of its own."""
+    array = kind == "array<variant>"
+    end = F.concat(F.lit(',["' if array else ',{"'), mark, F.lit('"]]' if array else '":0}]'))
+    parts = F.from_json(F.concat(F.lit("["), text, end), f"array<{kind}>", _STRICT_READER)
+    last = F.get(parts, F.lit(1))
+    closing = F.try_variant_get(F.get(last, F.lit(0)), "$", "string") if array else F.get(F.map_keys(last), F.lit(0))
+    return F.when((F.size(parts) == 2) & (closing == mark), F.get(parts, F.lit(0)))
+
+
+def with_json_elements(df: DataFrame, text_col: str) -> DataFrame:
+    """Add what a strict JSON text of any length holds.
+
+    ``elements`` has the VARIANTs of an array and is NULL for other values;
+    ``json_state`` is ``malformed``, ``falsy`` or ``truthy``. Texts too long for one
+    VARIANT are read member by member, so only a single member is limited in size.
+    """
+    text, mark = F.col(text_col), _mark_for(F.col(text_col))
+    short = F.octet_length(text) <= ONE_VARIANT
+    opening = F.substring(F.ltrim(F.substring(text, 1, 1 << 16), F.lit(" \t\r\n")), 1, 1)
+    staged = compute_once(
+        df,
+        _mark=mark,
+        _wrapped=F.when(short, _wrap(text, mark)),
+        _array=F.when(~short & (opening == "["), _members(text, mark, "array<variant>")),
+        _object=F.when(~short & (opening == "{"), F.size(_members(text, mark, "map<string,variant>"))),
+    )
+    staged = compute_once(staged, _value=_unwrap(F.col("_wrapped"), F.col("_mark")))
+    staged = compute_once(staged, elements=F.coalesce(as_array(F.col("_value")), F.col("_array")))
+    state = (
+        F.when(F.col("elements").isNotNull(), F.size("elements") > 0)
+        .when(F.col("_object").isNotNull(), F.col("_object") > 0)
+        .when(F.col("_value").isNotNull(), truthy(F.col("_value")))
+    )
+    named = F.when(state, F.lit("truthy")).when(~state, F.lit("falsy")).otherwise(F.lit("malformed"))
+    return compute_once(staged, json_state=named).drop("_mark", "_wrapped", "_array", "_object", "_value")
+
+
 # First character of a value's JSON text to its kind; anything else is a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 

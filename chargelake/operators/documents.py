@@ -107,14 +107,22 @@ def parse_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
+def document_key() -> Column:
+    """The site key that a document in column ``doc`` names itself."""
+    return J.key_text(J.field(F.col("doc"), "$.UUID"))
+
+
+def site_rows(
+    valid: DataFrame, raw_json: bool = True, extra: dict[str, Column] | None = None, key: Column | None = None
+) -> DataFrame:
     """Typed site rows of valid documents (before deduplication).
 
     ``raw_json`` is the document's JSON, numbers with all their digits, with its
     top-level ``country_code`` set to the file country; the table's ``country_code``
     column still comes from the address. Pass ``raw_json=False`` when the
     column is not needed, to skip printing every document. ``extra`` adds
-    columns computed from ``doc``.
+    columns computed from ``doc``. ``key`` is the site key, by default the
+    document's own.
     """
     doc = F.col("doc")
     extra = extra or {}
@@ -122,7 +130,7 @@ def site_rows(valid: DataFrame, raw_json: bool = True, extra: dict[str, Column]
         "source_path",
         "pos",
         "fetched_at",
-        J.key_text(J.field(doc, "$.UUID")).alias("poi_uuid"),
+        (document_key() if key is None else key).alias("poi_uuid"),
         J.as_string(J.field(doc, "$.AddressInfo.Country.ISOCode")).alias("country_code"),
         J.as_string(J.field(doc, "$.AddressInfo.Title")).alias("title"),
         J.as_double(J.field(doc, "$.AddressInfo.Latitude")).alias("latitude"),
@@ -163,21 +171,21 @@ def with_site_digest(rows: DataFrame, raw_json: Column | None = None) -> DataFra
     return staged.withColumn("payload_hash", digest).drop("latitude_json", "longitude_json", "raw_canonical")
 
 
-def _children(valid: DataFrame) -> DataFrame:
+def _children(valid: DataFrame, key: Column | None) -> DataFrame:
     doc = F.col("doc")
     return valid.select(
         "source_path",
         "pos",
         "fetched_at",
-        J.key_text(J.field(doc, "$.UUID")).alias("poi_uuid"),
+        (document_key() if key is None else key).alias("poi_uuid"),
         F.posexplode(J.as_array(J.field(doc, "$.Connections"))).alias("child_pos", "child"),
     ).withColumn("child_pos", F.col("child_pos").cast("int"))
 
 
-def classify_children(valid: DataFrame) -> DataFrame:
+def classify_children(valid: DataFrame, key: Column | None = None) -> DataFrame:
     """Every element of ``Connections`` of valid documents, with ``reason``
     (``not_object``, ``falsy_id``, ``bad_id`` or NULL when kept)."""
-    children = _children(valid)
+    children = _children(valid, key)
     child = F.col("child")
     id_v = J.field(child, "$.ID")
     is_object = J.kind(child) == "object"
@@ -189,14 +197,15 @@ def classify_children(valid: DataFrame) -> DataFrame:
     return children.withColumn("reason", reason)
 
 
-def connection_rows(valid: DataFrame, raw_json: bool = True) -> DataFrame:
+def connection_rows(valid: DataFrame, raw_json: bool = True, key: Column | None = None) -> DataFrame:
     """Typed connection rows: children that are objects with a truthy integer ID.
 
     ``raw_json`` is the JSON of the child, numbers with all their digits; ``raw_json=False`` skips it.
+    ``key`` is the site key, by default the document's own.
     """
     child = F.col("child")
     rows = (
-        classify_children(valid)
+        classify_children(valid, key)
         .where(F.col("reason").isNull())
         .select(
             "source_path",

@@ -42,16 +42,15 @@ def validate_codes(work: DataFrame, iso: DataFrame) -> DataFrame:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``status`` (network_error, http_error, invalid_json, not_array,
-    empty, ok), ``n_documents`` (array length for empty and ok) and the parsed
-    ``parsed_body`` (VARIANT)."""
-    parsed = J.with_strict_json(responses, "body", "parsed_body")
-    arr = J.as_array(F.col("parsed_body"))
-    n = F.size(arr)
+    empty, ok), ``n_documents`` (array length for empty and ok) and the
+    ``elements`` of the array (VARIANTs)."""
+    parsed = J.with_json_elements(responses, "body")
+    n = F.size("elements")
     status = (
         F.when(F.col("http_status").isNull(), F.lit("network_error"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("parsed_body").isNull(), F.lit("invalid_json"))
-        .when(arr.isNull(), F.lit("not_array"))
+        .when(F.col("json_state") == "malformed", F.lit("invalid_json"))
+        .when(F.col("elements").isNull(), F.lit("not_array"))
         .when(n == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
@@ -60,20 +59,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def scan_status(responses: DataFrame) -> DataFrame:
+def scan_status(files: DataFrame) -> DataFrame:
     """For landed files given as text: missing, malformed, empty (a falsy
     value), not_array or ok, with the document count (0 when empty)."""
-    parsed = J.with_strict_json(responses, "body", "parsed_body")
-    v = F.col("parsed_body")
-    arr = J.as_array(v)
+    parsed = J.with_json_elements(files, "body")
     status = (
         F.when(F.col("body").isNull(), F.lit("missing"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(~J.truthy(v), F.lit("empty"))
-        .when(arr.isNull(), F.lit("not_array"))
+        .when(F.col("json_state") == "malformed", F.lit("malformed"))
+        .when(F.col("json_state") == "falsy", F.lit("empty"))
+        .when(F.col("elements").isNull(), F.lit("not_array"))
         .otherwise(F.lit("ok"))
     )
-    n = F.when(status == "ok", F.size(arr)).when(status == "empty", F.lit(0))
+    n = F.when(status == "ok", F.size("elements")).when(status == "empty", F.lit(0))
     return parsed.select("*", status.alias("status"), n.cast("int").alias("n_documents"))
 
 
@@ -96,5 +93,5 @@ def response_elements(classified: DataFrame) -> DataFrame:
         "response_id",
         "country_code",
         "max_results",
-        F.posexplode(J.as_array(F.col("parsed_body"))).alias("pos", "element"),
+        F.posexplode("elements").alias("pos", "element"),
     ).withColumn("pos", F.col("pos").cast("int"))

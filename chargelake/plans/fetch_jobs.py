@@ -97,6 +97,12 @@ def _documents(classified: DataFrame) -> DataFrame:
     )
 
 
+def _written(documents: DataFrame, path: str) -> DataFrame:
+    """``documents`` written and read back, so that no wave parses the responses again."""
+    documents.write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
 def fetch_country_feeds(spark: SparkSession, base: str) -> DataFrame:
     """The whole fetch job. Documents of landed outcomes are written to a
     landing zone (a folder per country, one document per line); failed and
@@ -109,7 +115,7 @@ def fetch_country_feeds(spark: SparkSession, base: str) -> DataFrame:
     outcomes.where(~F.col("outcome").isin("landed", "already_landed")).write.parquet(f"{run}/not_landed")
     landed = outcomes.where(F.col("outcome") == "landed").select("response_id")
     classified = FD.classify_responses(responses)
-    docs = _documents(classified.join(landed, "response_id", "left_semi"))
+    docs = _written(_documents(classified.join(landed, "response_id", "left_semi")), f"{run}/documents")
     countries = [r[0] for r in outcomes.where(F.col("outcome") == "landed").select("country_code").distinct().collect()]
     LandingZone(spark, f"{run}/landing").land(docs, countries)
     return outcomes
@@ -139,8 +145,9 @@ class _Stop(Exception):
 def land_feed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Land each country's first non-empty ok response and read it back."""
     _, _, responses = _tables(spark, base)
-    zone = LandingZone(spark, new_run_dir(spark, "landing"))
-    _land_all(spark, zone, landing_documents(responses))
+    run = new_run_dir(spark, "landing")
+    zone = LandingZone(spark, f"{run}/landing")
+    _land_all(spark, zone, _written(landing_documents(responses), f"{run}/documents"))
     return zone.read()
 
 
@@ -148,8 +155,9 @@ def resume_fetch_after_stop(spark: SparkSession, base: str, stop_after_wave: int
     """Land with a stop after the first wave, restart on the same landing
     zone, and return the final landing zone."""
     _, _, responses = _tables(spark, base)
-    zone = LandingZone(spark, new_run_dir(spark, "landing_resumed"))
-    docs = landing_documents(responses)
+    run = new_run_dir(spark, "landing_resumed")
+    zone = LandingZone(spark, f"{run}/landing")
+    docs = _written(landing_documents(responses), f"{run}/documents")
     try:
         _land_all(spark, zone, docs, stop_after_wave=stop_after_wave)
     except _Stop:

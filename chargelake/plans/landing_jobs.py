@@ -15,7 +15,9 @@ from chargelake.functions import canonical as C
 from chargelake.functions import jsonvalue as J
 from chargelake.operators import documents as D
 from chargelake.operators.dedupe import first_per_key
+from chargelake.operators.inventory import schema_inventory
 from chargelake.session import new_run_dir
+from chargelake.sources.array_files import scan_array_files
 from chargelake.sources.tables import read_table
 
 LATE_AFTER = "7 days"
@@ -209,6 +211,21 @@ def late_landing_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def feed_schema_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Every field path and JSON type in the landed documents, how many hold it, and
+    the first and last snapshot that does."""
+    return schema_inventory(_object_lines(_lines(spark, base)).select("fetched_at", "body"))
+
+
+def scan_landed_files(spark: SparkSession, folder: str, expected: DataFrame, pattern: str) -> DataFrame:
+    """The state of every expected or found array file in ``folder``; the documents
+    of readable files are written to a table."""
+    report, documents = scan_array_files(spark, folder, expected, pattern)
+    documents = documents.select("file_name", "pos", F.to_json("doc").alias("document"))
+    documents.write.parquet(f"{new_run_dir(spark, 'scanned_files')}/documents")
+    return report
+
+
 def flatten_pois(spark: SparkSession, base: str, on_collision: str = "raise") -> DataFrame:
     """Every object line flattened to one column per leaf path of the batch."""
     from chargelake.operators.flatten import flatten

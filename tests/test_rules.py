@@ -37,11 +37,11 @@ def valid(spark, *docs, **kw):
 
 
 def test_site_row_from_a_simple_document(spark):
-    doc = {"UUID": "123", "AddressInfo": {"Title": "Test", "Latitude": 50.0, "Longitude": 8.0, "Country": {"ISOCode": "DE"}}}
+    doc = {"UUID": "quay-7", "AddressInfo": {"Title": "Ferry quay", "Latitude": 57.7, "Longitude": 11.9, "Country": {"ISOCode": "SE"}}}
     rows = D.site_rows(valid(spark, doc)).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert (r.poi_uuid, r.title, r.latitude, r.longitude, r.country_code) == ("123", "Test", 50.0, 8.0, "DE")
+    assert (r.poi_uuid, r.title, r.latitude, r.longitude, r.country_code) == ("quay-7", "Ferry quay", 57.7, 11.9, "SE")
     assert json.loads(r.raw_json)["country_code"] == "DE"
 
 
@@ -240,16 +240,16 @@ def test_flatten_rules(spark):
 
 
 def test_response_statuses_and_codes(spark):
-    rows = [(1, "DE", 200, '[{"ID": 1}, {"ID": 2}]'), (2, "AQ", 200, "[]"), (3, "US", 500, "<html>"),
-            (4, "FR", 200, "not json"), (5, "GB", None, None), (6, "XX", 200, '{"a": 1}'), (7, "YY", 200, "null")]
+    rows = [(1, "SE", 200, '[{"ID": 31}, {"ID": 32}]'), (2, "IS", 200, "[ ]"), (3, "NO", 429, "slow down"),
+            (4, "FI", 200, '[{"ID": 33'), (5, "DK", None, None), (6, "EE", 200, '{"Message": "none"}'), (7, "LV", 200, "null")]
     df = spark.createDataFrame(rows, "response_id long, country_code string, http_status int, body string")
     got = {r.response_id: (r.status, r.n_documents) for r in FD.classify_responses(df).collect()}
     assert got == {1: ("ok", 2), 2: ("empty", 0), 3: ("http_error", None), 4: ("invalid_json", None),
                    5: ("network_error", None), 6: ("not_array", None), 7: ("not_array", None)}
-    runs = spark.createDataFrame([(1, ["", "USA", "1A", " fr", "de", "de", None, "XK"])], "run_id long, requested_codes array<string>")
-    iso = spark.createDataFrame([("DE",), ("FR",)], "country_code string")
+    runs = spark.createDataFrame([(1, ["", "SWE", "7S", " no", "se", "se", None, "QZ"])], "run_id long, requested_codes array<string>")
+    iso = spark.createDataFrame([("SE",), ("NO",)], "country_code string")
     got = {r.country_code: r.status for r in FD.validate_codes(FD.worklist(runs, iso), iso).collect()}
-    assert got == {"": "bad_length", "USA": "bad_length", "1A": "unknown", " FR": "bad_length", "DE": "ok", "XK": "unknown"}
+    assert got == {"": "bad_length", "SWE": "bad_length", "7S": "unknown", " NO": "bad_length", "SE": "ok", "QZ": "unknown"}
 
 
 def test_upsert_statements():

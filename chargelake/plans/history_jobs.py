@@ -113,17 +113,23 @@ def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     snaps = valid.select("fetched_at").distinct()
     order = snaps.withColumn("_i", F.row_number().over(Window.orderBy("fetched_at")))
     indexed = sites.join(F.broadcast(order), "fetched_at")
-    cur = indexed.select("poi_uuid", "_i", F.col("payload_hash").alias("_h"))
-    prev = indexed.select("poi_uuid", (F.col("_i") + 1).alias("_i"), F.col("payload_hash").alias("_p"))
-    both = cur.join(prev, ["poi_uuid", "_i"], "full_outer")
+    w = Window.partitionBy("poi_uuid").orderBy("_i")
+    steps = indexed.select(
+        "_i",
+        F.coalesce(F.lag("_i").over(w) == F.col("_i") - 1, F.lit(False)).alias("_listed_before"),
+        (F.lag("payload_hash").over(w) == F.col("payload_hash")).alias("_same"),
+        F.coalesce(F.lead("_i").over(w) == F.col("_i") + 1, F.lit(False)).alias("_listed_after"),
+    )
     kind = (
-        F.when(F.col("_p").isNull(), F.lit("appeared"))
-        .when(F.col("_h").isNull(), F.lit("vanished"))
-        .when(F.col("_h") == F.col("_p"), F.lit("unchanged"))
+        F.when(~F.col("_listed_before"), F.lit("appeared"))
+        .when(F.col("_same"), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    counts = both.groupBy("_i").agg(
-        *[F.count_if(kind == k).alias(k) for k in ("appeared", "changed", "unchanged", "vanished")]
+    own = F.struct("_i", kind.alias("kind"))
+    # A site that the next snapshot doesn't list vanished there.
+    gone = F.struct(F.when(~F.col("_listed_after"), F.col("_i") + 1).alias("_i"), F.lit("vanished").alias("kind"))
+    counts = steps.select(F.inline(F.array(own, gone))).groupBy("_i").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("appeared", "changed", "unchanged", "vanished")]
     )
     return order.join(counts, "_i", "left").select(
         "fetched_at",

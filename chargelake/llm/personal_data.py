@@ -4,11 +4,12 @@ Everything on the way from text to spans is built from Spark SQL functions:
 
 * **Rules** find e-mail addresses, IPv4 addresses, card numbers and international
   phone numbers. What they accept is always reported.
-* **Generators** propose further spans generously: obfuscated addresses and any
-  longer group of digits, overlapping each other and the rules' spans.
+* **Generators** propose further spans generously in what the rules leave over:
+  obfuscated addresses and any longer group of digits.
 * **Gradient-boosted trees** judge each proposal by its format and its context.
-  They are fitted on a bounded sample of proposals, taken as personal data where
-  a rule accepts exactly that span. A threshold calibrated on a held-back share of
+  What is personal they learn from the rules' spans in a bounded sample, rewritten
+  in place into forms that no rule accepts: phone numbers without ``+``, addresses
+  with ``@`` and dots spelled out. A threshold calibrated on a held-back share of
   the sample to a stated precision selects the spans that are added.
 
 The fitted trees become one SQL expression, so finding, judging and redacting is a
@@ -32,6 +33,16 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 LOCAL = f"A-Za-z0-9._%+{JOINT}-"
 CONTEXT = r"(?i)(mail|e-mail|phone|tel|call|fax|mobile|contact|card|account|iban|ssn|address)\W*$"
 
+#: How ``@`` and the dots of a host are spelled out.
+SPELLED = ((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."))
+#: Fitted on besides the sample, so that small tables have examples of both classes.
+EXAMPLES = (
+    "Call +1 (201) 555-0123 or write to jane.doe@example.org.",
+    "Tel. +49 30 5550 1234, mail: info@mail.example.com",
+    "On 2024-05-17 12:30 order 20240517001 had 1 000 000 rows of 3.14159265 each.",
+    "Since 2023-11-02 09:15 file 81234567 holds 2 500 000 lines, 2.71828182 on average.",
+)
+
 
 def _spans(text: Column, pattern: str) -> Column:
     """Start, end and text of every non-overlapping match, leftmost first.
@@ -81,13 +92,39 @@ def rule_spans(text: Column) -> dict[str, Column]:
 
 
 def proposed_spans(text: Column) -> Column:
-    """Spans that may be personal data, overlaps included."""
+    """Spans that may be personal data."""
     at, dot = r" ?[(\[](?:at|AT)[)\]] ?", r"(?: ?[(\[](?:dot|DOT)[)\]] ?|\.)"
     hidden = _spans(text, rf"[A-Za-z0-9._%+-]{{1,64}}{at}[A-Za-z0-9-]{{1,63}}(?:{dot}[A-Za-z0-9-]{{1,24}}){{1,4}}")
     number = _spans(text, r"(?:\+|\()?(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){6,24}(?![0-9])")
     return F.concat(_when(text.rlike(r"(?i)[(\[]at[)\]]"), hidden), _when(text.rlike("[0-9]"), number))
 
 
+def _left_over(text: Column, spans: Column) -> Column:
+    """The text with the spans blanked out, all places unchanged."""
+    size = lambda s: s["end"] - s["start"]
+    return F.aggregate(spans, text, lambda rest, s: F.overlay(rest, F.repeat(F.lit(JOINT), size(s)), s["start"] + 1, size(s)))
+
+
+def _other_forms(kind: Column, value: Column) -> Column:
+    """An address or phone number as it is written where the rules miss it.
+
+    A phone number also stays as it is: next to other digits its rule drops it.
+    """
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    spelled = [F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot))) for at, dot in SPELLED]
+    plain = F.ltrim(value, F.lit("+"))
+    national = F.regexp_replace(plain, r"^[0-9]{1,3}[ .-]+(?=[(0-9])", "")
+    groups = F.filter(F.split(national, "[^0-9]+"), lambda g: g != "")
+    numbers = [value, plain, F.concat(F.lit("00"), plain), national, *(F.array_join(groups, joint) for joint in ("-", " ", ".", ""))]
+    return F.when(kind == "email", F.array(*spelled)).when(kind == "phone", F.array_distinct(F.array(*numbers)))
+
+
+def _shape(value: Column) -> Column:
+    """The value without its letters and digits; null for a single group of digits."""
+    words = F.regexp_replace(value, "[A-Za-z0-9._%+-]*[A-Za-z][A-Za-z0-9._%+-]*", "a")
+    return F.when(value.rlike("[^0-9]"), F.regexp_replace(words, "[0-9]", "9"))
+
+
 def _features(text: Column, span: Column) -> Column:
     """Format and context of a proposal, as numbers."""
     value = span["value"]
@@ -138,29 +175,43 @@ class SpanJudge:
 def train(docs: DataFrame, max_docs: int = 8192, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge | None:
     """Fit the trees on the proposals in about ``max_docs`` documents.
 
-    The documents are chosen by a hash of their id, a third of them is held back
-    for calibration. Returns None when the sample holds no proposal of either class
-    or no threshold reaches ``precision``; then only the rules apply.
+    Rewritten spans of the rules are personal data, proposals that the rules leave
+    over are not. As those can be personal data too, the ones shaped like a rewritten
+    span are left out, except for single groups of digits. The documents are chosen by
+    a hash of their id, a third of them is held back for calibration, where all forms
+    of a span count as one. Returns None when no threshold reaches ``precision``; then
+    only the rules apply.
     """
     total = docs.count()
-    text = _plain(F.col(text_col))
     share = min(1.0, max_docs / max(total, 1))
     order = F.pmod(F.xxhash64(id_col), F.lit(1 << 30))
-    sample = docs.where(order <= int(share * (1 << 30))).select(text.alias("text"), (order % 3 == 0).alias("held"))
-    rules = rule_spans(F.col("text"))
-    found = sample.select("text", "held", F.concat(*rules.values()).alias("known"), proposed_spans(F.col("text")).alias("proposed"))
-    place = lambda s: F.struct(s["start"], s["end"])
-    rows = found.select(
-        "held",
-        F.explode(F.transform("proposed", lambda s: F.struct(_features(F.col("text"), s).alias("f"), F.array_contains(F.transform("known", place), place(s)).cast("int").alias("label")))).alias("row"),
-    ).select("held", "row.f", "row.label")
-    rows = stored(rows, "span-proposals").select("held", "label", array_to_vector("f").alias("features"))
-    fit = rows.where("not held")
-    if fit.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(fit)
-    judged = model.transform(rows.where("held")).select("label", F.round(vector_to_array("rawPrediction")[1], 2).alias("margin"))
-    levels = judged.groupBy("margin").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good")).orderBy(F.desc("margin")).collect()
+    sample = docs.where(order <= int(share * (1 << 30))).select(_plain(F.col(text_col)).alias("text"), (order % 3 == 0).alias("held"))
+    examples = F.array(*(F.struct(F.lit(t).alias("text"), F.lit(i % 2 == 1).alias("held")) for i, t in enumerate(EXAMPLES)))
+    sample = sample.unionByName(docs.sparkSession.range(1).select(F.inline(examples)))
+    text = F.col("text")
+    tagged = lambda kind: lambda s: F.struct(s["start"], s["end"], F.translate(s["value"], JOINT, ".").alias("value"), F.lit(kind).alias("kind"))
+    known = F.concat(*(F.transform(spans, tagged(kind)) for kind, spans in rule_spans(text).items()))
+    found = stored(sample.select("held", "text", known.alias("known")), "span-sample")
+
+    def proposals(rows: DataFrame, label: int) -> DataFrame:
+        row = lambda s: F.struct(_features(text, s).alias("f"), _shape(s["value"]).alias("shape"), s["start"], s["end"])
+        return rows.withColumn("row", F.explode(F.transform(proposed_spans(text), row))).select("*", "row.*", F.lit(label).alias("label"))
+
+    left = found.select("held", _left_over(text, F.col("known")).alias("text"), F.lit(1.0).alias("weight"))
+    span = found.select("held", "text", F.explode("known").alias("s")).withColumn("forms", _other_forms(F.col("s.kind"), F.col("s.value")))
+    before = F.substring(text, F.greatest(F.col("s.start") - 39, F.lit(1)), F.least(F.col("s.start"), F.lit(40)))
+    after = F.substring(text, F.col("s.end") + 1, F.lit(40))
+    forms = span.select("held", before.alias("before"), after.alias("after"), (1 / F.size("forms")).alias("weight"), F.explode("forms").alias("form"))
+    forms = forms.select("held", "weight", F.length("before").alias("from"), F.length("form").alias("size"), F.concat("before", "form", "after").alias("text"))
+    columns = ["held", "weight", "label", "shape", "f"]
+    made = proposals(forms, 1).where("start = from and end = from + size").select(columns)
+    rows = stored(made.unionByName(proposals(left, 0).select(columns)), "span-proposals")
+    unclear = rows.where("label = 1").select("shape").distinct()
+    rows = rows.where("label = 1").unionByName(rows.where("label = 0").join(unclear, "shape", "left_anti").select(columns))
+    rows = rows.select("held", "weight", "label", array_to_vector("f").alias("features"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(rows.where("not held"))
+    judged = model.transform(rows.where("held")).select("weight", "label", F.round(vector_to_array("rawPrediction")[1], 2).alias("margin"))
+    levels = judged.groupBy("margin").agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("good")).orderBy(F.desc("margin")).collect()
     margin = None
     n = good = 0
     for level in levels:
@@ -182,11 +233,11 @@ def find_spans(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text",
         return docs.withColumn(to, F.array_sort(known))
 
     def added(spans: Column) -> Column:
-        fresh = lambda s: ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        chosen = F.filter(F.filter(proposed_spans(text), fresh), lambda s: judge.accepts(_features(text, s)))
+        accepted = lambda rest: lambda s: F.exists(F.array(_features(rest, s)), judge.accepts)
+        chosen = F.transform(F.array(_left_over(text, spans)), lambda rest: F.filter(proposed_spans(rest), accepted(rest)))[0]
         return F.array_sort(F.concat(spans, F.array_distinct(F.transform(chosen, name(PROPOSED, len(KINDS))))))
 
-    # The one-element array makes the rules run once for all of their uses.
+    # One-element arrays make the rules and other steps run once for all of their uses.
     return docs.withColumn(to, F.transform(F.array(known), added)[0])
 
 

@@ -27,7 +27,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "api_key", "apikey", "credential", "bearer", "authorization", "private_key", "access_key", "client_key", "signature")
-CONTEXT = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.IGNORECASE | re.ASCII)
+SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
+#: A string that may be a key; it can follow "=", which belongs to it only as padding.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Characters between a sensitive word and a candidate, at most.
+REACH = 40
 #: Names and words that are common next to credentials and no secret themselves.
 IDENTIFIERS = (
     "access_token refresh_token client_secret client_id api_key private_key public_key password username "
@@ -67,17 +71,20 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 def novel_secrets(text: str, known: list[tuple[int, int, int]], meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int, int]]:
     """Strings after a sensitive word that add at least ``min_novelty`` bytes per character."""
-    lowered = text.lower()
-    if not any(word in lowered for word in SENSITIVE):
+    words = [m.end() for m in SENSITIVE_WORD.finditer(text)]
+    if not words:
         return []
-    found, at, following = [], 0, 0
-    while match := CONTEXT.search(text, at):
-        start, end = match.span(1)
-        at = end
+    found, word, following = [], 0, 0
+    for match in CANDIDATE.finditer(text, words[0]):
+        start, end = match.span()
+        while word + 1 < len(words) and words[word + 1] <= start:
+            word += 1
+        if start - words[word] > REACH or "\n" in text[words[word] : start]:
+            continue
         while following < len(known) and known[following][2] <= start:
             following += 1
         overlaps = any(k[0] < end and start < k[2] for k in known[max(0, following - 2) : following + 3])
-        value = match[1]
+        value = match[0]
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
         if mixed and not overlaps and meter.added_bytes(text, start, end) >= min_novelty * len(value):
             found.append((start, 3, end))

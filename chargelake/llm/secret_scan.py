@@ -6,12 +6,14 @@ or ``token``, access keys that begin with ``AKIA``, and long lower-case hex stri
 Other secrets are found by *novelty*. Strings that follow a sensitive word are
 compressed with Zstandard primed with a dictionary of identifiers and the text
 around them. A name, a path or a repeated value costs few additional bytes there; a
-generated key costs about as many bytes as it has characters, and is reported.
+generated key costs about the entropy of its alphabet, and is reported. Strings that
+read like names have to cost more, as new names aren't in the dictionary.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -57,6 +59,24 @@ class NoveltyMeter:
         return len(self.compressor.compress(known + b"\n" + value)) - len(self.compressor.compress(known + b"\n"))
 
 
+def random_bytes(value: str) -> float:
+    """Bytes of information in a random string over the alphabet of ``value``."""
+    value = value.rstrip("=")
+    plain = re.sub("[+/_-]", "", value)
+    if re.fullmatch("[0-9a-f]*|[0-9A-F]*", plain):
+        size = 16
+    else:
+        size = sum(n for n, part in ((10, "[0-9]"), (26, "[a-z]"), (26, "[A-Z]")) if re.search(part, plain))
+    return len(value) * math.log2(size + 2 * (plain != value)) / 8
+
+
+def reads_like_name(value: str) -> bool:
+    """Whether the letters can be spoken and digits stand in two places at most."""
+    letters = re.sub("[^A-Za-z]", "", value)
+    vowels = len(re.findall("[aeiouy]", letters, re.IGNORECASE))
+    return len(re.findall("[0-9]+", value)) <= 2 and vowels >= 0.3 * len(letters) and not re.search("[b-df-hj-np-tv-xz]{5}", value, re.IGNORECASE)
+
+
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the known forms, without overlaps inside a kind."""
     found = []
@@ -70,7 +90,10 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_secrets(text: str, known: list[tuple[int, int, int]], meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int, int]]:
-    """Strings after a sensitive word that add at least ``min_novelty`` bytes per character."""
+    """Strings after a sensitive word that add at least ``min_novelty`` of what random ones hold.
+
+    Strings that read like names have to add as many bytes per character.
+    """
     words = [m.end() for m in SENSITIVE_WORD.finditer(text)]
     if not words:
         return []
@@ -86,7 +109,10 @@ def novel_secrets(text: str, known: list[tuple[int, int, int]], meter: NoveltyMe
         overlaps = any(k[0] < end and start < k[2] for k in known[max(0, following - 2) : following + 3])
         value = match[0]
         mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and not overlaps and meter.added_bytes(text, start, end) >= min_novelty * len(value):
+        if not mixed or overlaps:
+            continue
+        full = len(value) if reads_like_name(value) else random_bytes(value)
+        if meter.added_bytes(text, start, end) >= min_novelty * full:
             found.append((start, 3, end))
     return found
 

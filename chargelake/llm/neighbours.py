@@ -106,7 +106,8 @@ def nearest(
     width = rows.agg(F.max(F.size("v"))).first()[0]
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     # One row per id and vector, then the smallest ids of each vector.
-    index = rows.where(F.size("v") == (width or 0)).withColumn("copy", first).where(F.col("copy") <= 2 * k + 2).select("id", "v")
+    rows = rows.dropDuplicates(["id", "v"])
+    index = rows.where(F.size("v") == (width or 0)).withColumn("copy", first).where(F.col("copy") <= k + 1).select("id", "v")
     portions = asked.count() // query_rows + 1
     parts = []
     for number in range(portions):
@@ -120,15 +121,21 @@ def nearest(
                     continue
                 ids, block = batch["id"].to_numpy(np.int64), np.stack(batch["v"].to_numpy()).astype(float)
                 forest = PrefixForest(block, trees)
+                repeated = len(np.unique(ids)) < len(ids)
                 wanted = max(int(share * len(block)), at_least)
                 for at in range(0, len(query_ids), 256):
                     low, high = forest.slices(points[at : at + 256])
                     found = []
                     for i, query in enumerate(query_ids[at : at + 256].tolist()):
                         near = forest.candidates(low[:, :, i], high[:, :, i], wanted)
+                        if repeated and len(np.unique(ids[near])) <= k:
+                            near = np.arange(len(block))
                         near = near[ids[near] != query]
                         far = np.sqrt(((block[near] - points[at + i]) ** 2).sum(axis=1))
-                        best = np.lexsort((ids[near], far))[: 2 * k]
+                        best = np.lexsort((ids[near], far))
+                        if repeated:  # the nearest row of each id
+                            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+                        best = best[:k]
                         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": far[best]}))
                     yield pd.concat(found, ignore_index=True)
 

@@ -38,6 +38,14 @@ def test_recall_and_ties(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_rows_that_occur_many_times(spark):
+    points = [(i, [float(i), 1.0]) for i in range(1, 40)]
+    moved = [(2, [2.0 + n / 100, 1.0]) for n in range(30)]
+    table = spark.createDataFrame(points * 30 + moved, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest(table, table.where("vec_id = 1"), k=10).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, i - 1.0) for i in range(2, 12)]
+
+
 def test_records_survive_a_file(spark, tmp_path):
     page = '<title>A &amp; B</title><script>no</script><p>Hi<br>there &eacute;</p><!-- x --><a href="/x?a=1&amp;b=2">go</a>'
     pages = spark.createDataFrame([(1, "http://h.example/p", page), (2, None, None), (None, "", "<a href='http://[bad'>")], "page_id long, url string, html string")

@@ -87,8 +87,8 @@ def nearest(
     in double precision; equal distances go to the smaller id. A row is no neighbour
     of a query with its own id. ``share`` is the part of each block measured exactly, and
     ``at_least`` the fewest rows.
-    Vectors that are null, all zero, hold a null, NaN or infinite component, or are
-    shorter than the longest valid vector take no part, nor do rows with a null id.
+    Vectors that are null, all zero, or hold a null, NaN or infinite component take no
+    part, nor do rows with a null id. A query is compared with vectors of its own length.
     A query finds fewer rows only where fewer exist. Of equal vectors the ``k + 1``
     smallest ids are searched, as no others can be among the nearest. A repeated id
     counts once. Empty tables give an empty result; other columns are ignored.
@@ -103,41 +103,45 @@ def nearest(
 
     rows = valid(vectors)
     asked = stored(valid(queries).dropDuplicates(["id"]), "nearest-queries")
-    width = rows.agg(F.max(F.size("v"))).first()[0]
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     # One row per id and vector, then the smallest ids of each vector.
     rows = rows.dropDuplicates(["id", "v"])
-    index = rows.where(F.size("v") == (width or 0)).withColumn("copy", first).where(F.col("copy") <= k + 1).select("id", "v")
+    index = rows.withColumn("copy", first).where(F.col("copy") <= k + 1).select("id", "v")
     portions = asked.count() // query_rows + 1
+
+    def search_block(ids: np.ndarray, block: np.ndarray, query_ids: np.ndarray, points: np.ndarray) -> Iterator[pd.DataFrame]:
+        forest = PrefixForest(block, trees)
+        repeated = len(np.unique(ids)) < len(ids)
+        wanted = max(int(share * len(block)), at_least)
+        for at in range(0, len(query_ids), 256):
+            low, high = forest.slices(points[at : at + 256])
+            found = []
+            for i, query in enumerate(query_ids[at : at + 256].tolist()):
+                near = forest.candidates(low[:, :, i], high[:, :, i], wanted)
+                if repeated and len(np.unique(ids[near])) <= k:
+                    near = np.arange(len(block))
+                near = near[ids[near] != query]
+                far = np.sqrt(((block[near] - points[at + i]) ** 2).sum(axis=1))
+                best = np.lexsort((ids[near], far))
+                if repeated:  # the nearest row of each id
+                    best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+                best = best[:k]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": far[best]}))
+            yield pd.concat(found, ignore_index=True)
+
     parts = []
     for number in range(portions):
-        portion = asked.where((F.size("v") == (width or 0)) & (F.pmod(F.xxhash64("id"), F.lit(portions)) == number)).orderBy("id").collect()
-        sent = spark.sparkContext.broadcast((np.array([r.id for r in portion], dtype=np.int64), np.array([r.v for r in portion], dtype=float).reshape(len(portion), width or 0)))
+        portion: dict[int, list] = {}
+        for r in asked.where(F.pmod(F.xxhash64("id"), F.lit(portions)) == number).orderBy("id").collect():
+            portion.setdefault(len(r.v), []).append(r)
+        sent = spark.sparkContext.broadcast({width: (np.array([r.id for r in same], dtype=np.int64), np.array([r.v for r in same], dtype=float)) for width, same in portion.items()})
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            query_ids, points = sent.value
             for batch in batches:
-                if batch.empty or not len(query_ids):
-                    continue
-                ids, block = batch["id"].to_numpy(np.int64), np.stack(batch["v"].to_numpy()).astype(float)
-                forest = PrefixForest(block, trees)
-                repeated = len(np.unique(ids)) < len(ids)
-                wanted = max(int(share * len(block)), at_least)
-                for at in range(0, len(query_ids), 256):
-                    low, high = forest.slices(points[at : at + 256])
-                    found = []
-                    for i, query in enumerate(query_ids[at : at + 256].tolist()):
-                        near = forest.candidates(low[:, :, i], high[:, :, i], wanted)
-                        if repeated and len(np.unique(ids[near])) <= k:
-                            near = np.arange(len(block))
-                        near = near[ids[near] != query]
-                        far = np.sqrt(((block[near] - points[at + i]) ** 2).sum(axis=1))
-                        best = np.lexsort((ids[near], far))
-                        if repeated:  # the nearest row of each id
-                            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
-                        best = best[:k]
-                        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": far[best]}))
-                    yield pd.concat(found, ignore_index=True)
+                for width, same in batch.groupby(batch["v"].map(len)):
+                    if width in sent.value:
+                        ids, block = same["id"].to_numpy(np.int64), np.stack(same["v"].to_numpy()).astype(float)
+                        yield from search_block(ids, block, *sent.value[width])
 
         parts.append(index.mapInPandas(search, "query_id long, vec_id long, score double"))
     found = reduce(DataFrame.unionByName, parts).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

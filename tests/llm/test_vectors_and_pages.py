@@ -46,6 +46,13 @@ def test_rows_that_occur_many_times(spark):
     assert [(r.vec_id, r.score) for r in found] == [(i, i - 1.0) for i in range(2, 12)]
 
 
+def test_vectors_of_other_lengths(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)] + [(50, [1.0, 1.0, 1.0]), (51, [1.0, 1.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest(table, table.where("vec_id in (1, 50)"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(1, 2, 1.0), (1, 3, 2.0), (1, 4, 3.0), (50, 51, 2.0)]
+
+
 def test_records_survive_a_file(spark, tmp_path):
     page = '<title>A &amp; B</title><script>no</script><p>Hi<br>there &eacute;</p><!-- x --><a href="/x?a=1&amp;b=2">go</a>'
     pages = spark.createDataFrame([(1, "http://h.example/p", page), (2, None, None), (None, "", "<a href='http://[bad'>")], "page_id long, url string, html string")

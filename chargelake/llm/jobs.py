@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelake.llm import decontamination, neighbours, packing, repeated_text, secret_scan, simhash, toxicity, warc
+from chargelake.llm import decontamination, exact_products, lexical_search, neighbours, packing, repeated_text, secret_scan, simhash, toxicity, warc
 from chargelake.llm import token_counts as counts
 from chargelake.llm import personal_data as personal
 from chargelake.sources.tables import read_table
@@ -66,3 +66,14 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity score."""
     return toxicity.toxic_documents(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that fit the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), k=20)
+
+
+def greatest_products(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty vectors with the greatest product with every twentieth, in steps of 1/64."""
+    rows = exact_products.whole_components(read_table(spark, base, "embeddings"), scale=64)
+    return exact_products.greatest_products(rows, rows.where("id % 20 = 0"), k=20)

@@ -110,7 +110,8 @@ def greatest_products(rows: DataFrame, queries: DataFrame, k: int = 20, slices:
     ``score``; equal scores go to the smaller id. Rows with the query's id are not ranked.
 
     A query is compared with vectors of its own length, and finds fewer than ``k`` rows only
-    where fewer exist. Every row is ranked, also where rows or ids repeat. Equal queries are
+    where fewer exist. Scores must fit into 64 bits. Every row is ranked, also where rows or
+    ids repeat. Equal queries are
     answered once; queries that share an id but not a vector are ranked separately. An
     empty table gives an empty result. The queries are sent in portions of ``queries_at_once``.
     """

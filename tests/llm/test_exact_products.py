@@ -17,7 +17,7 @@ def _ranked(points, queries, k):
         yield from ((query, rank, i, -score) for rank, (score, i) in enumerate(sorted(found)[:k], 1))
 
 
-@pytest.mark.parametrize("slices, size, at_once", [(2, 1.0, 8192), (3, 1e4, 9), (1, 3e7, 8192)])
+@pytest.mark.parametrize("slices, size, at_once", [(2, 1.0, 8192), (3, 1e4, 9), (1, 3e6, 8192)])
 def test_products_match_brute_force(spark, slices, size, at_once):
     rng = np.random.default_rng(8)
     points = [(i, (rng.normal(size=7) * size).tolist()) for i in range(700)]

@@ -41,6 +41,15 @@ def loaded_lines(site_documents: DataFrame) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt out by line where their files give fewer tasks than there are cores.
+
+    Parsing costs far more than moving the text, so a few large files shouldn't hold it up.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "source_path", "pos") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(source_path, pos)``.
 

@@ -21,7 +21,7 @@ from chargelake.sources.tables import read_table, scan_pois
 def _valid(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     # Lines landed twice need no removal here: what follows counts a key once.
-    lines = D.loaded_lines(read_table(spark, base, "site_documents"))
+    lines = D.spread_lines(D.loaded_lines(read_table(spark, base, "site_documents")))
     return D.classify(lines).where(F.col("valid"))
 
 

@@ -5,49 +5,44 @@ Flow per job run (one state folder below ``spark.checkpoint.dir``):
 1. **Stage.** All landed lines are parsed once; each snapshot's site batch
    (first valid document per UUID in ingest order, with its digest) and
    connection batch (first child per ``(poi_uuid, connection_id)`` over every
-   copy of a site) are written partitioned by snapshot. Later steps read one
-   snapshot's partition, pruned at the scan.
-2. **Merge.** Snapshots are applied in ``fetched_at`` order. Each merge joins
-   the previous table version with the batch on the key (see
-   :mod:`chargelake.operators.merge`) and writes the result to a new version
-   folder, counting the actions in the same pass (an observed metric); a
-   table whose merge changed nothing keeps its previous version in the
-   commit. Nothing is overwritten in place.
-3. **Commit.** A snapshot is complete when its commit record, naming both
+   copy of a site) are written partitioned by snapshot.
+2. **Merge.** Snapshots are applied in ``fetched_at`` order. A batch is first compared
+   with the keys and digests of the table, which leaves the rows that change it. Only
+   the key ranges that hold such rows are then written anew (see
+   :mod:`chargelake.sources.ranged`); a table that nothing changes keeps its version.
+3. **Check.** The rows that changed are checked against the tables' constraints; the
+   first commit checks the tables as a whole.
+4. **Commit.** A snapshot is complete when its commit record, naming both
    table versions and the counts, is published with an atomic rename. A
    restarted run resumes after the last commit; folders a stopped run left
    half-written are never referenced.
 
 The commit record is written last, so readers always see both tables of one
-snapshot or of the one before.
-
-Co-location. Staged batches and every table version are written as bucketed
-tables (``bucketBy`` on the merge key, registered in the session catalog), so
-from the second snapshot on, the merge join reads both sides already
-partitioned by key and shuffles neither; the merged rows come out in the same
-partitioning and are written back bucket by bucket. Only the first merge,
-against tables written elsewhere, shuffles them once.
+snapshot or of the one before. Sites can be removed with their connections in the
+same way, in a commit of their own or with a snapshot that no longer lists them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargelake.operators import documents as D
 from chargelake.operators import merge as M
-from chargelake.operators.constraints import violations
+from chargelake.operators.constraints import cascade_delete, changed_violations, violations
 from chargelake.operators.dedupe import first_per_key
 from chargelake.session import configure, session_time_zone
 from chargelake.sources import fs
+from chargelake.sources.ranged import RangedTable, Version
 from chargelake.specs import CONNECTIONS, POIS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -80,16 +75,31 @@ class ConstraintViolation(ValueError):
 
 @dataclass
 class Commit:
+    """The versions that hold after a snapshot, or after sites were removed.
+
+    ``removed`` names the table of sites removed with this commit.
+    """
+
     index: int
     snapshot: str
     pois: str
     connections: str | None
     counts: dict
+    removed: str | None = None
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
+@dataclass
+class Staged:
+    """The batches of one load, in a folder partitioned by snapshot."""
+
+    path: str
+    schema: StructType
+    snapshots: list[str]
+
+
 class SnapshotMerge:
     """Applies staged snapshot batches to a site table and, optionally, a
     connection table, committing each snapshot's versions together."""
@@ -100,102 +110,58 @@ class SnapshotMerge:
         state_dir: str,
         site_spec: TableSpec = POIS,
         connection_spec: TableSpec | None = CONNECTIONS,
-        buckets: int | None = None,
+        range_rows: int = 1_000_000,
     ):
         self.spark = configure(spark)
         self.state = state_dir.rstrip("/")
         self.site_spec = site_spec
         self.conn_spec = connection_spec
         self.tz = session_time_zone(spark)
-        self._held: list[DataFrame] = []
-        self.buckets = self._bucket_count(buckets)
-
-    def _bucket_count(self, wanted: int | None) -> int:
-        """The number of buckets of the state's tables, fixed by its first run.
-
-        Spark reads a bucketed table wrongly under any other number, so a
-        restarted job takes the recorded one, whatever its session's settings.
-        """
-        record = f"{self.state}/_buckets.json"
-        if fs.exists(self.spark, record):
-            return int(json.loads(fs.read_text(self.spark, record))["buckets"])
-        buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        fs.write_text_atomically(self.spark, record, json.dumps({"buckets": buckets}))
-        return buckets
+        self.sites = RangedTable(spark, f"{self.state}/pois", site_spec, range_rows)
+        self.children = RangedTable(spark, f"{self.state}/connections", connection_spec, range_rows) if connection_spec else None
 
     # -- staging -------------------------------------------------------------
 
-    def staged(self, table: str) -> dict[str, list[str]]:
-        """Per staged load, the folder of its batches and their snapshots."""
-        folder, found = f"{self.state}/staged/_{table}", {}
+    def staged(self, table: str) -> list[Staged]:
+        """The batches of every load."""
+        folder, found = f"{self.state}/staged/_{table}", []
         for load in fs.list_names(self.spark, folder):
             if load.endswith(".json"):
-                path = json.loads(fs.read_text(self.spark, f"{folder}/{load}"))["path"]
-                names = fs.list_names(self.spark, path)
-                found[path] = [n.split("=", 1)[1] for n in names if n.startswith("snapshot=")]
+                record = json.loads(fs.read_text(self.spark, f"{folder}/{load}"))
+                names = fs.list_names(self.spark, record["path"])
+                snapshots = [n.split("=", 1)[1] for n in names if n.startswith("snapshot=")]
+                found.append(Staged(record["path"], StructType.fromJson(record["schema"]), snapshots))
         return found
 
-    def _stage_one(self, table: str, batches: DataFrame, keys: Sequence[str], load: str) -> None:
+    def _stage_one(self, table: str, batches: DataFrame, load: str) -> None:
         pointer = f"{self.state}/staged/_{table}/{load}.json"
         if fs.exists(self.spark, pointer):
             return
         path = f"{self.state}/staged/{table}-{uuid.uuid4().hex[:12]}"
-        # Grouped by bucket first, so that a snapshot gets one file per bucket.
-        self._save_bucketed(batches.repartition(self.buckets, *keys), path, keys, partition_by="snapshot")
-        fs.write_text_atomically(self.spark, pointer, json.dumps({"path": path}))
+        batches.hint("rebalance", "snapshot").write.partitionBy("snapshot").parquet(path)
+        fs.write_text_atomically(self.spark, pointer, json.dumps({"path": path, "schema": batches.schema.jsonValue()}))
 
     def stage(self, valid: DataFrame, load: str = "first") -> None:
         """Write every snapshot's deduplicated batches once per ``load`` (kept on
-        restart), bucketed by the merge key and partitioned by snapshot."""
+        restart), partitioned by snapshot."""
         snap = F.date_format(utc_wall_clock(F.col("fetched_at"), self.tz), "yyyyMMdd'T'HHmmss")
         # Both batches come from the same parsed documents: keep them (memory,
         # spilling to disk) for the two writes instead of parsing twice.
         valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        self._stage_one("pois", site_batches(valid).withColumn("snapshot", snap), self.site_spec.keys, load)
+        self._stage_one("pois", site_batches(valid).withColumn("snapshot", snap), load)
         if self.conn_spec is not None:
-            self._stage_one(
-                "connections", connection_batches(valid).withColumn("snapshot", snap), self.conn_spec.keys, load
-            )
+            self._stage_one("connections", connection_batches(valid).withColumn("snapshot", snap), load)
         valid.unpersist()
 
     def snapshots(self) -> list[str]:
-        return sorted({s for snapshots in self.staged("pois").values() for s in snapshots})
+        return sorted({s for load in self.staged("pois") for s in load.snapshots})
 
     def _batch(self, table: str, snapshot: str) -> DataFrame:
         """The staged rows of ``snapshot``; none where its sites have no connections."""
-        path = max(self.staged(table).items(), key=lambda load: snapshot in load[1])[0]
-        spec = self.site_spec if table == "pois" else self.conn_spec
-        df = self._open_bucketed(path, spec.keys, partitioned=True).where(F.col("snapshot") == F.lit(snapshot))
+        load = max(self.staged(table), key=lambda load: snapshot in load.snapshots)
+        df = self.spark.read.schema(load.schema).parquet(load.path).where(F.col("snapshot") == F.lit(snapshot))
         return df.withColumn("_batch_ts", utc_wall_clock(F.col("fetched_at"), self.tz))
 
-    # -- bucketed tables -----------------------------------------------------
-
-    @staticmethod
-    def _catalog_name(path: str) -> str:
-        return "chargelake_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:24]
-
-    def _save_bucketed(self, df: DataFrame, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:
-        writer = df.write.bucketBy(self.buckets, *keys).option("path", path)
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(self._catalog_name(path))
-
-    def _open_bucketed(self, path: str, keys: Sequence[str], partitioned: bool = False) -> DataFrame:
-        """The bucketed table at ``path``, registering it again after a restart."""
-        name = self._catalog_name(path)
-        if not self.spark.catalog.tableExists(name):
-            schema = self.spark.read.parquet(path).schema
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            part = " PARTITIONED BY (snapshot)" if partitioned else ""
-            key_list = ", ".join(f"`{k}`" for k in keys)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({cols}) USING parquet{part} CLUSTERED BY ({key_list}) "
-                f"INTO {self.buckets} BUCKETS LOCATION '{path}'"
-            )
-            if partitioned:
-                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return self.spark.table(name)
-
     # -- commits -------------------------------------------------------------
 
     @property
@@ -213,66 +179,99 @@ class SnapshotMerge:
     def _publish(self, commit: Commit) -> None:
         fs.write_text_atomically(self.spark, f"{self.commit_dir}/{commit.index:05d}.json", commit.to_json())
 
-    def _new_version(self, table: str, index: int) -> str:
-        return f"{self.state}/{table}/v{index:05d}-{uuid.uuid4().hex[:12]}"
+    def _start(self, pois: DataFrame | None, connections: DataFrame | None) -> list[Version | None]:
+        """The versions to go on from: the last commit's, or the given tables cut into ranges.
 
-    # -- merging -------------------------------------------------------------
+        Empty tables take their ranges from the first staged snapshot.
+        """
+        record = f"{self.state}/_start.json"
+        last = self.commits()[-1:]
+        if last or fs.exists(self.spark, record):
+            paths = [last[0].pois, last[0].connections] if last else json.loads(fs.read_text(self.spark, record))
+            return [table.open(path) if path else None for table, path in zip((self.sites, self.children), paths)]
+        started: list[Version | None] = []
+        for name, table, given in (("pois", self.sites, pois), ("connections", self.children, connections)):
+            if table is None:
+                started.append(None)
+                continue
+            rows = table.spec.conform(given) if given is not None else table.spec.empty(self.spark)
+            keys = rows.select(table.key)
+            if self.staged(name) and keys.isEmpty():
+                keys = self._batch(name, self.snapshots()[0]).select(table.key)
+            planned = table.plan(keys)
+            top = rows.agg(F.max(table.spec.surrogate)).first()[0] if table.spec.surrogate and given is not None else 0
+            started.append(table.write(planned, rows, [r.number for r in planned.ranges], 0, top or 0))
+        fs.write_text_atomically(self.spark, record, json.dumps([v.path if v else None for v in started]))
+        return started
 
-    def merge_sites(self, table: DataFrame, batch: DataFrame) -> DataFrame:
-        spec = self.site_spec
-        return M.upsert(
-            table,
-            batch,
-            keys=list(spec.keys),
-            values=list(spec.values),
-            batch_ts=F.col("b._batch_ts"),
-            hash_col=spec.hash_col,
-            audit=list(spec.audit),
-        )
+    # -- merging -------------------------------------------------------------
 
-    def merge_connections(self, table: DataFrame, batch: DataFrame) -> DataFrame:
-        spec = self.conn_spec
-        merged = M.upsert(
-            table,
-            batch,
-            keys=list(spec.keys),
-            values=list(spec.values),
-            batch_ts=F.col("b._batch_ts"),
-            hash_col=spec.hash_col,
-            audit=list(spec.audit),
-            carry=["source_path", "pos", "child_pos"],
-        ).persist(StorageLevel.MEMORY_AND_DISK)  # joined once for the three uses below
-        self._held.append(merged)
-        start = table.select(F.coalesce(F.max(spec.surrogate), F.lit(0))).scalar()
-        inserted = M.dense_ids(
-            merged.where(F.col("_action") == "inserted").drop(spec.surrogate),
-            ["source_path", "pos", "child_pos"],
-            start,
-            id_col=spec.surrogate,
+    def _merge(self, name: str, index: int, snapshot: str, version: Version) -> tuple[Version, dict, DataFrame]:
+        """Merge a batch: the new version, the action counts, and the rows that changed."""
+        table = self.sites if name == "pois" else self.children
+        spec, keys = table.spec, list(table.spec.keys)
+        batch = self._batch(name, snapshot)
+        action, obs = F.col("_action"), Observation(f"{name}_{index}_{uuid.uuid4().hex[:8]}")
+        compared = M.compare(batch, table.read(version), keys, spec.hash_col).observe(
+            obs,
+            F.count(F.lit(1)).alias("attempted"),
+            *(F.count_if(action == a).alias(a) for a in ("inserted", "updated", "skipped")),
         )
-        others = merged.where(F.col("_action") != "inserted")
-        cols = spec.columns + ["_action"]
-        return others.select(*cols).unionByName(inserted.select(*cols)).repartition(self.buckets, *spec.keys)
-
-    def _release(self) -> None:
-        while self._held:
-            self._held.pop().unpersist()
+        path = f"{self.state}/changes/{name}-{index:05d}-{uuid.uuid4().hex[:12]}"
+        compared.where(action != "skipped").write.parquet(path)
+        counts = {k: int(v) for k, v in obs.get.items()}
+        changes = self.spark.read.schema(compared.schema).parquet(path)
+        for column in spec.audit:
+            changes = changes.withColumn(column, F.col("_batch_ts"))
+        top = version.top
+        if spec.surrogate:
+            inserted = M.dense_ids(changes.where(action == "inserted"), ["source_path", "pos", "child_pos"], top, id_col=spec.surrogate)
+            others = changes.where(action != "inserted").withColumn(spec.surrogate, F.lit(None).cast("bigint"))
+            changes = others.unionByName(inserted) if counts["inserted"] else others
+            top += counts["inserted"]
+        if counts["inserted"] + counts["updated"]:
+            touched = table.touched(version, changes)
+            merged = M.apply_changes(table.read(version, touched), changes, keys, spec.values)
+            version = table.write(version, merged, touched, index, top)
+        log.info("snapshot %s %s: %s", snapshot, name, counts)
+        return version, counts, changes
+
+    def _remove(self, index: int, keys: DataFrame, sites: Version, children: Version) -> tuple[Version, Version, str | None]:
+        """Take the sites in ``keys`` and their connections out of both tables.
+
+        Also returns the table of removed sites: ``poi_uuid`` and the number of
+        connections removed with each. None where the table holds none of the sites.
+        """
+        path = f"{self.state}/removed/{index:05d}-{uuid.uuid4().hex[:12]}"
+        *_, report = cascade_delete(self.sites.read(sites), self.children.read(children), keys)
+        report.write.parquet(path)
+        removed = self.spark.read.schema(report.schema).parquet(path)
+        near_sites, near_children = self.sites.touched(sites, removed), self.children.touched(children, removed.where("n_connections_deleted > 0"))
+        kept = cascade_delete(self.sites.read(sites, near_sites), self.children.read(children, near_children), removed)
+        if near_children:
+            children = self.children.write(children, kept[1], near_children, index)
+        if near_sites:
+            return self.sites.write(sites, kept[0], near_sites, index), children, path
+        return sites, children, None
 
     def run(
         self,
-        pois: DataFrame,
+        pois: DataFrame | None,
         connections: DataFrame | None,
         valid: DataFrame,
         until: str | None = None,
         stop_hook: StopHook | None = None,
         load: str = "first",
+        unlisted: int | None = None,
     ) -> list[Commit]:
         """Stage, then apply every snapshot that has no commit yet.
 
         ``pois`` and ``connections`` are the tables before the first snapshot.
         ``load`` names the input: each load is staged once, so later snapshots
         come under a new name. They must be later than those already merged.
-        ``until`` stops after the given one. ``stop_hook(step, index)`` is called after each step
+        ``until`` stops after the given one. With ``unlisted``, sites that so many snapshots
+        in a row don't list are removed with their connections. ``stop_hook(step, index)``
+        is called after each step
         (``staged``, ``pois_written``, ``connections_written``, ``committed``);
         raising from it simulates a stop.
         """
@@ -280,69 +279,49 @@ class SnapshotMerge:
         hook = stop_hook or (lambda _step, _i: None)
         hook("staged", -1)
         done = self.commits()
-        site_path = done[-1].pois if done else None
-        conn_path = done[-1].connections if done else None
         merged_before = {c.snapshot for c in done}
         todo = [s for s in self.snapshots() if s not in merged_before]
         if todo and done and todo[0] < max(merged_before):
             raise ValueError(f"snapshot {todo[0]} is older than the merged {max(merged_before)}")
+        sites, children = self._start(pois, connections)
         for index, snap in enumerate(todo, start=done[-1].index + 1 if done else 0):
-            site_table = self._read(site_path, pois, self.site_spec)
-            merged = self.merge_sites(site_table, self._batch("pois", snap))
-            site_path, site_counts = self._write_version("pois", index, merged, site_path)
-            log.info("snapshot %s pois: %s", snap, site_counts)
-            hook("pois_written", index)
-            counts = {"pois": site_counts}
-            if self.conn_spec is not None:
-                conn_table = self._read(conn_path, connections, self.conn_spec)
-                merged_c = self.merge_connections(
-                    conn_table, self._batch("connections", snap)
-                )
-                conn_path, conn_counts = self._write_version("connections", index, merged_c, conn_path)
-                log.info("snapshot %s connections: %s", snap, conn_counts)
-                counts["connections"] = conn_counts
-                self._release()
-                hook("connections_written", index)
-                self._refuse_violations(site_path, conn_path)
-            self._publish(Commit(index, snap, site_path, conn_path, counts))
+            sites, children, commit = self._apply(index, snap, sites, children, hook, unlisted)
+            self._publish(commit)
             hook("committed", index)
             if until is not None and snap == until:
                 break
         return self.commits()
 
-    def _refuse_violations(self, site_path: str, conn_path: str) -> None:
+    def _apply(self, index: int, snap: str, sites: Version, children: Version | None, hook: StopHook, unlisted: int | None = None):
+        """Merge one snapshot into both tables and check what it changed."""
+        before = sites, children
+        sites, site_counts, changed_sites = self._merge("pois", index, snap, sites)
+        hook("pois_written", index)
+        counts, removed = {"pois": site_counts}, None
+        if children is not None:
+            children, counts["connections"], changed_children = self._merge("connections", index, snap, children)
+            hook("connections_written", index)
+            snapshots = self.snapshots()
+            recent = snapshots[: snapshots.index(snap) + 1][-unlisted:] if unlisted else []
+            if unlisted and len(recent) == unlisted:
+                listed = reduce(DataFrame.unionByName, [self._batch("pois", s).select("poi_uuid") for s in recent])
+                missing = self.sites.read(sites).select("poi_uuid").join(listed, "poi_uuid", "left_anti")
+                sites, children, removed = self._remove(index, missing, sites, children)
+            if (sites, children) != before or not self.commits():
+                self._refuse_violations(sites, children, changed_sites, changed_children, removed)
+        return sites, children, Commit(index, snap, sites.path, children.path if children else None, counts, removed)
+
+    def _refuse_violations(self, sites: Version, children: Version, changed_sites: DataFrame, changed_children: DataFrame, removed: str | None) -> None:
         """Raise before a commit whose tables break a constraint; the last one stays."""
-        sites = self._open_bucketed(site_path, self.site_spec.keys)
-        breaches = violations(sites, self._open_bucketed(conn_path, self.conn_spec.keys)).take(5)
+        tables = self.sites.read(sites), self.children.read(children)
+        if self.commits():
+            gone = self.spark.read.parquet(removed) if removed else None
+            found = changed_violations(*tables, changed_sites, changed_children, gone)
+        else:
+            found = violations(*tables)
+        breaches = found.take(5)
         if breaches:
-            found = "; ".join(f"{b.table_name} {b.rule} {b.key_text}" for b in breaches)
-            raise ConstraintViolation(f"not published, constraints broken: {found}")
-
-    def _write_version(self, table: str, index: int, merged: DataFrame, previous: str | None):
-        """Write the merged rows as a new version while counting the actions
-        in the same pass. Returns the path to publish (the previous version
-        when nothing changed) and the counts."""
-        obs = Observation(f"{table}_{index}_{uuid.uuid4().hex[:8]}")
-        a = F.col("_action")
-        observed = merged.observe(
-            obs,
-            F.count_if(a != "untouched").alias("attempted"),
-            F.count_if(a == "inserted").alias("inserted"),
-            F.count_if(a == "updated").alias("updated"),
-            F.count_if(a == "skipped").alias("skipped"),
-        )
-        path = self._new_version(table, index)
-        spec = self.site_spec if table == "pois" else self.conn_spec
-        self._save_bucketed(observed.drop("_action"), path, spec.keys)
-        counts = {k: int(v) for k, v in obs.get.items()}
-        if previous is not None and counts["inserted"] + counts["updated"] == 0:
-            return previous, counts
-        return path, counts
-
-    def _read(self, path: str | None, initial: DataFrame | None, spec: TableSpec) -> DataFrame:
-        if path is not None:
-            return self._open_bucketed(path, spec.keys)
-        return spec.conform(initial) if initial is not None else spec.empty(self.spark)
+            raise ConstraintViolation("not published, constraints broken: " + "; ".join(f"{b.table_name} {b.rule} {b.key_text}" for b in breaches))
 
     def reload(self, snapshot: str) -> dict:
         """Merge ``snapshot``'s batch again into the latest committed tables.
@@ -350,33 +329,27 @@ class SnapshotMerge:
         Returns the action counts; a new commit (and table version) is made
         only when a row changes.
         """
-        done = self.commits()
-        last = done[-1]
-        counts = {}
-        site_merged = self.merge_sites(
-            self._open_bucketed(last.pois, self.site_spec.keys),
-            self._batch("pois", snapshot),
-        )
-        counts["pois"] = M.action_counts(site_merged).first().asDict()
-        if self.conn_spec is not None:
-            conn_merged = self.merge_connections(
-                self._open_bucketed(last.connections, self.conn_spec.keys),
-                self._batch("connections", snapshot),
-            )
-            counts["connections"] = M.action_counts(conn_merged).first().asDict()
-        changed = any(c["inserted"] + c["updated"] for c in counts.values())
-        if changed:
-            index = last.index + 1
-            pois_path = self._new_version("pois", index)
-            self._save_bucketed(site_merged.drop("_action"), pois_path, self.site_spec.keys)
-            conn_path = last.connections
-            if self.conn_spec is not None:
-                conn_path = self._new_version("connections", index)
-                self._save_bucketed(conn_merged.drop("_action"), conn_path, self.conn_spec.keys)
-                self._refuse_violations(pois_path, conn_path)
-            self._publish(Commit(index, snapshot, pois_path, conn_path, counts))
-        self._release()
-        return counts
+        last = self.commits()[-1]
+        *_, commit = self._apply(last.index + 1, snapshot, *self._start(None, None), lambda _step, _i: None)
+        if (commit.pois, commit.connections) != (last.pois, last.connections):
+            self._publish(commit)
+        return commit.counts
+
+    def remove_sites(self, pois: DataFrame, connections: DataFrame, keys: DataFrame) -> DataFrame:
+        """Remove sites and their connections from both tables in one commit.
+
+        ``pois`` and ``connections`` are the tables before the first commit. Returns the
+        sites removed, with their number of connections. Earlier versions keep the rows, and a
+        later snapshot that lists such a site inserts it as new.
+        """
+        sites, children = self._start(pois, connections)
+        last = self.commits()[-1:]
+        index = last[0].index + 1 if last else 0
+        sites, children, removed = self._remove(index, keys, sites, children)
+        if removed is None:
+            return self.spark.createDataFrame([], "poi_uuid string, n_connections_deleted bigint")
+        self._publish(Commit(index, last[0].snapshot if last else "", sites.path, children.path, {}, removed))
+        return self.spark.read.parquet(removed)
 
     def add(self, pois: DataFrame, connections: DataFrame, valid: DataFrame, load: str) -> DataFrame:
         """Merge a further load and return the rows it inserted or updated.
@@ -392,29 +365,28 @@ class SnapshotMerge:
         named = sites.withColumn("table_name", F.lit("pois")).unionByName(children.withColumn("table_name", F.lit("connections")))
         return named.select("table_name", "poi_uuid", "connection_id", "action", "payload_hash")
 
+    # -- reading -------------------------------------------------------------
+
+    def at(self, commit: Commit) -> tuple[DataFrame, DataFrame | None]:
+        """Both tables as they were after ``commit``."""
+        children = self.children.read(self.children.open(commit.connections)) if commit.connections else None
+        return self.sites.read(self.sites.open(commit.pois)), children
+
     def tables(self, pois: DataFrame, connections: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both tables as last committed, or as given where nothing is."""
         last = self.commits()[-1:]
-        if not last:
-            return self.site_spec.conform(pois), self.conn_spec.conform(connections)
-        return (
-            self._open_bucketed(last[0].pois, self.site_spec.keys),
-            self._open_bucketed(last[0].connections, self.conn_spec.keys),
-        )
+        return self.at(last[0]) if last else (self.site_spec.conform(pois), self.conn_spec.conform(connections))
 
     def latest(self) -> tuple[DataFrame, DataFrame | None]:
-        last = self.commits()[-1]
-        pois = self.spark.read.parquet(last.pois)
-        conns = self.spark.read.parquet(last.connections) if last.connections else None
-        return pois, conns
+        return self.at(self.commits()[-1])
 
     def version_log(self) -> DataFrame:
         """Per committed snapshot, the versions of both tables, their rows and how
         many of them the snapshot inserted or updated. Versions stay readable."""
         rows = []
         for c in self.commits():
-            changed = [c.counts[t]["inserted"] + c.counts[t]["updated"] for t in ("pois", "connections")]
-            sizes = [self.spark.read.parquet(path).count() for path in (c.pois, c.connections)]
+            changed = [c.counts[t]["inserted"] + c.counts[t]["updated"] if t in c.counts else 0 for t in ("pois", "connections")]
+            sizes = [self.sites.open(c.pois).rows, self.children.open(c.connections).rows]
             rows.append((c.snapshot, version_number(c.pois), version_number(c.connections), *sizes, *changed))
         schema = (
             "snapshot string, pois_version bigint, connections_version bigint, n_pois bigint, "
@@ -433,7 +405,7 @@ class SnapshotMerge:
 
 
 def version_number(path: str) -> int:
-    """The number in a version folder's name; it grows with every new version."""
+    """The number in a version's name; it grows with every new version."""
     return int(path.rsplit("/v", 1)[1].split("-")[0])
 
 

@@ -24,7 +24,7 @@ LATE_AFTER = "7 days"
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return D.distinct_lines(D.loaded_lines(read_table(spark, base, "site_documents")))
+    return D.distinct_lines(D.spread_lines(D.loaded_lines(read_table(spark, base, "site_documents"))))
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def consolidate_landing_snapshot(spark: SparkSession, base: str) -> DataFrame:
     copy outside the landing folder (overwritten on each run), and lines that
     are not JSON objects are written to a report with file and position.
     """
-    lines = D.loaded_lines(read_table(spark, base, "site_documents"))
+    lines = D.spread_lines(D.loaded_lines(read_table(spark, base, "site_documents")))
     classified = D.classify(lines)
     run = new_run_dir(spark, "consolidated")
     classified.where(F.col("status") != "ok").select(

@@ -201,6 +201,31 @@ def test_incremental_connection_merge(spark, base):
         assert log[("connections", snap)] == (n, ins, upd, skip)
 
 
+def test_merge_and_remove_unlisted(spark, base):
+    sites, conns = RM.valid_sites_and_connections(_rows(base))
+    best = RM.first_per(sites, ["fetched_at", "poi_uuid"], ["source_path", "pos"])
+    snaps = sorted({snap for snap, _ in best})
+    stored = pd.read_parquet(os.path.join(base, "stored_pois.parquet"))
+    table = {r["poi_uuid"]: (r["payload_hash"], r["created_at"]) for r in stored.to_dict("records")}
+    children: dict = {}
+    for n, r in enumerate(pd.read_parquet(os.path.join(base, "stored_connections.parquet")).to_dict("records")):
+        children.setdefault(r["poi_uuid"], set()).add(r["connection_id"] if pd.notna(r["connection_id"]) else f"null {n}")
+    for snap, before in zip(snaps, [None, *snaps]):
+        for (at, uuid), row in best.items():
+            if at == snap:
+                created = table[uuid][1] if uuid in table else pd.Timestamp(snap, unit="us")
+                table[uuid] = row["payload_hash"], created
+        for c in conns:
+            if c["fetched_at"] == snap:
+                children.setdefault(c["poi_uuid"], set()).add(c["connection_id"])
+        if before is not None:
+            for uuid in [u for u in table if (snap, u) not in best and (before, u) not in best]:
+                del table[uuid]
+                children.pop(uuid, None)
+    got = {r.poi_uuid: (r.payload_hash, pd.Timestamp(r.created_at), r.n_connections) for r in merge_jobs.merge_and_remove_unlisted(spark, base).collect()}
+    assert got == {uuid: (*row, len(children.get(uuid, ()))) for uuid, row in table.items()}
+
+
 def test_resumed_merge_equals_uninterrupted(spark, base):
     want = {tuple(r) for r in merge_jobs.incremental_site_merge(spark, base).collect()}
     got = {tuple(r) for r in merge_jobs.resume_merge_after_stop(spark, base, stop_index=3).collect()}

@@ -1,10 +1,11 @@
 """Physical-plan checks: filters reach the scan, Python stays out of the hot
-path, and merges after the first one join co-located inputs."""
+path, and merges compare key and digest columns only."""
 
 from __future__ import annotations
 
 import os
 
+from chargelake.operators.merge import compare
 from chargelake.plans import landing_jobs, lookup_jobs, merge_jobs
 
 
@@ -39,13 +40,8 @@ def test_no_row_at_a_time_python(spark, sf001):
     assert "EvalPython" not in _plan(lookup_jobs.resolve_map_requests(spark, sf001))
 
 
-def test_later_merges_do_not_shuffle_the_tables(spark, data_dir):
+def test_merges_compare_keys_and_digests_only(spark, data_dir):
     job = merge_jobs.full_merge(spark, os.path.join(data_dir, "sf0.01"))
-    last = job.commits()[-1]
-    snap = job.snapshots()[-1]
-    merged = job.merge_sites(
-        job._open_bucketed(last.pois, ["poi_uuid"]), job._batch("pois", snap)
-    )
-    plan = _plan(merged)
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
-    assert "Exchange hashpartitioning(poi_uuid" not in plan
+    table = job.sites.read(job.sites.open(job.commits()[-1].pois))
+    plan = _plan(compare(job._batch("pois", job.snapshots()[-1]).select("poi_uuid", "payload_hash"), table, ["poi_uuid"]))
+    assert plan.count("ReadSchema: struct<poi_uuid:string,payload_hash:string>") == 2

@@ -15,7 +15,6 @@ from chargelake.operators import documents as D
 from chargelake.operators.components import connected_components
 from chargelake.operators.proximity import proximity_clusters
 from chargelake.plans.ingest import ConstraintViolation, SnapshotMerge, snapshot_instant
-from chargelake.sources import fs
 from chargelake.specs import CONNECTIONS, POIS
 
 EXACT = 9007199254740993  # a double can't hold it
@@ -47,31 +46,23 @@ def _stop_after_first(step, index):
         raise _Stopped
 
 
-def test_restart_with_other_partitions(spark, scratch):
+def test_restart_with_other_ranges(spark, scratch):
     valid = _lines(spark)
     with pytest.raises(_Stopped):
-        SnapshotMerge(spark, f"{scratch}/a", buckets=6).run(None, None, valid, stop_hook=_stop_after_first)
-    for table in spark.catalog.listTables():  # as in a new session
-        if table.name.startswith("chargelake_"):
-            spark.sql(f"DROP TABLE IF EXISTS {table.name}")
-    again = SnapshotMerge(spark, f"{scratch}/a", buckets=3)
+        SnapshotMerge(spark, f"{scratch}/a", range_rows=6).run(None, None, valid, stop_hook=_stop_after_first)
+    again = SnapshotMerge(spark, f"{scratch}/a", range_rows=30)
     again.run(None, None, valid)
     sites, connections = again.latest()
-    assert again.buckets == 6
     assert sites.count() == connections.count() == 40
     assert sites.where("title like '%week 1'").count() == 40
     assert {json.loads(r.raw_json)["Serial"] for r in sites.collect() + connections.collect()} == {EXACT}
-    last = again.commits()[-1]
-    (staged,) = again.staged("pois")
-    for folder in (last.pois, last.connections, f"{staged}/snapshot={last.snapshot}"):
-        assert len([n for n in fs.list_names(spark, folder) if n.endswith(".parquet")]) <= 6
 
 
 def test_broken_constraint_is_not_published(spark, scratch):
     orphan = spark.createDataFrame(
         [(1, "nowhere", 5)], "id long, poi_uuid string, connection_id long"
     )
-    job = SnapshotMerge(spark, f"{scratch}/b", buckets=2)
+    job = SnapshotMerge(spark, f"{scratch}/b", range_rows=15)
     with pytest.raises(ConstraintViolation, match="orphan"):
         job.run(None, orphan, _lines(spark, snapshots=1))
     assert job.commits() == []
@@ -102,24 +93,24 @@ def test_components(spark):
 
 
 def test_version_log_names_readable_versions(spark, scratch):
-    job = SnapshotMerge(spark, f"{scratch}/d", buckets=2)
+    job = SnapshotMerge(spark, f"{scratch}/d", range_rows=15)
     job.run(None, None, _lines(spark))
     first, second = job.version_log().orderBy("snapshot").collect()
     assert (first.n_pois, first.pois_changed, second.n_pois, second.connections_changed) == (40, 40, 40, 40)
     assert first.pois_version < second.pois_version
-    assert spark.read.parquet(job.commits()[0].pois).where("title like '%week 0'").count() == 40
+    assert job.at(job.commits()[0])[0].where("title like '%week 0'").count() == 40
 
 
 def test_later_snapshot_joins_the_same_state(spark, scratch):
     valid = _lines(spark, snapshots=3).withColumn("week", F.split("source_path", "/")[1].cast("int"))
     early, late = valid.where("week < 2").drop("week"), valid.where("week = 2 and pos < 10").drop("week")
     empty = [spark.createDataFrame([], spec.schema) for spec in (POIS, CONNECTIONS)]
-    job = SnapshotMerge(spark, f"{scratch}/e", buckets=2)
+    job = SnapshotMerge(spark, f"{scratch}/e", range_rows=15)
     assert job.add(*empty, early, "early").groupBy("table_name", "action").count().count() == 2
     changed = job.add(*empty, late, "late").collect()
     assert sorted((r.table_name, r.action) for r in changed) == [("connections", "updated")] * 10 + [("pois", "updated")] * 10
     assert job.add(*empty, late, "late").count() == 0
-    whole = SnapshotMerge(spark, f"{scratch}/f", buckets=2)
+    whole = SnapshotMerge(spark, f"{scratch}/f", range_rows=15)
     whole.run(None, None, early.unionByName(late))
     for one, other in zip(job.latest(), whole.latest()):
         assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0

@@ -44,6 +44,16 @@ EXAMPLES = (
 )
 
 
+#: A block of text, ended where no pattern can match across: after a character that none
+#: holds, between two words of letters, or before the ``+`` of another number.
+BLOCK = r"(?s).{4096,}?(?:[^A-Za-z0-9._%+@ ()\[\]-]|(?<=[A-Za-z]) (?=[A-Za-z])| (?=\+))|.+"
+
+
+def _blocks(text: Column) -> Column:
+    """The text in blocks, so that the work on a long text grows with its length only."""
+    return F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0))
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Start, end and text of every non-overlapping match, leftmost first.
 
@@ -187,6 +197,7 @@ def train(docs: DataFrame, max_docs: int = 8192, precision: float = 0.98, id_col
     order = F.pmod(F.xxhash64(id_col), F.lit(1 << 30))
     sample = docs.where(order <= int(share * (1 << 30))).select(_plain(F.col(text_col)).alias("text"), (order % 3 == 0).alias("held"))
     examples = F.array(*(F.struct(F.lit(t).alias("text"), F.lit(i % 2 == 1).alias("held")) for i, t in enumerate(EXAMPLES)))
+    sample = sample.select(F.explode(_blocks(F.col("text"))).alias("text"), "held")
     sample = sample.unionByName(docs.sparkSession.range(1).select(F.inline(examples)))
     text = F.col("text")
     tagged = lambda kind: lambda s: F.struct(s["start"], s["end"], F.translate(s["value"], JOINT, ".").alias("value"), F.lit(kind).alias("kind"))
@@ -224,13 +235,12 @@ def train(docs: DataFrame, max_docs: int = 8192, precision: float = 0.98, id_col
     return SpanJudge([t._call_java("rootNode") for t in model.trees], list(model.treeWeights), (margin - 0.005) / 2)
 
 
-def find_spans(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text", to: str = "spans") -> DataFrame:
-    """``docs`` with an array of ``start``, ``rank``, ``end``, ``kind`` in column ``to``, in that order."""
-    text = _plain(F.col(text_col))
+def _block_spans(text: Column, judge: SpanJudge | None) -> Column:
+    """All spans of one block, in order: ``start``, ``rank``, ``end`` and ``kind``."""
     name = lambda kind, rank: lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(kind).alias("kind"))
     known = F.concat(*(F.transform(spans, name(kind, rank)) for rank, (kind, spans) in enumerate(rule_spans(text).items())))
     if judge is None:
-        return docs.withColumn(to, F.array_sort(known))
+        return F.array_sort(known)
 
     def added(spans: Column) -> Column:
         accepted = lambda rest: lambda s: F.exists(F.array(_features(rest, s)), judge.accepts)
@@ -238,7 +248,20 @@ def find_spans(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text",
         return F.array_sort(F.concat(spans, F.array_distinct(F.transform(chosen, name(PROPOSED, len(KINDS))))))
 
     # One-element arrays make the rules and other steps run once for all of their uses.
-    return docs.withColumn(to, F.transform(F.array(known), added)[0])
+    return F.transform(F.array(known), added)[0]
+
+
+def find_spans(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text", to: str = "spans") -> DataFrame:
+    """``docs`` with an array of ``start``, ``rank``, ``end``, ``kind`` in column ``to``, in that order."""
+    blocks = F.transform(_blocks(_plain(F.col(text_col))), lambda b: F.struct(F.length(b).alias("size"), _block_spans(b, judge).alias("spans")))
+    moved = lambda at: lambda s: F.struct((s["start"] + at).alias("start"), s["rank"], (s["end"] + at).alias("end"), s["kind"])
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,rank:int,end:int,kind:string>>>").alias("found"))
+
+    def step(state: Column, block: Column) -> Column:
+        found = F.concat(state["found"], F.array(F.transform(block["spans"], moved(state["at"]))))
+        return F.struct((state["at"] + block["size"]).alias("at"), F.when(F.size(block["spans"]) > 0, found).otherwise(state["found"]).alias("found"))
+
+    return docs.withColumn(to, F.aggregate(blocks, empty, step, lambda state: F.flatten(state["found"])))
 
 
 def redact(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text") -> DataFrame:
@@ -256,20 +279,19 @@ def redact(docs: DataFrame, judge: SpanJudge | None, text_col: str = "text") ->
         joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
         return F.when(F.size(done) == 0, F.array(own)).when(s["start"] < last["end"], joined).otherwise(F.concat(done, F.array(own)))
 
-    text = F.col(text_col)
+    def rebuilt(text: Column) -> Column:
+        def part(spans: Column) -> Column:
+            def replaced(s: Column, i: Column) -> Column:
+                since = F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])
+                return F.concat(F.substring(text, since + 1, s["start"] - since), F.lit("["), F.upper(s["kind"]), F.lit("]"))
 
-    def rebuilt(spans: Column) -> Column:
-        def part(s: Column, i: Column) -> Column:
-            since = F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])
-            return F.concat(F.substring(text, since + 1, s["start"] - since), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            rest = F.substring(text, F.get(spans, F.size(spans) - 1)["end"] + 1, F.length(text))
+            return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, replaced), ""), rest))
 
-        rest = F.substring(text, F.get(spans, F.size(spans) - 1)["end"] + 1, F.length(text))
-        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+        return F.transform(F.array(F.aggregate(_block_spans(_plain(text), judge), empty, merge)), part)[0]
 
-    column = "__spans"
-    found = find_spans(docs, judge, text_col, column)
-    clean = F.transform(F.array(F.aggregate(column, empty, merge)), rebuilt)[0]
-    return found.withColumn(text_col, F.when(F.size(column) > 0, clean).otherwise(text)).drop(column)
+    text = F.col(text_col)
+    return docs.withColumn(text_col, F.when(text == "", text).otherwise(F.array_join(F.transform(_blocks(text), rebuilt), "")))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

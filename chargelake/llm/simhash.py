@@ -182,12 +182,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` reduced to the document with the smallest id of each group.
+    """``docs`` reduced to one document of each group, with all its columns.
 
-    All columns stay. Of repeated rows with one id a single row stays; rows with a
-    null id belong to no group and all stay.
+    The row with the smallest id stays. Rows are grouped by their texts alone, so different
+    texts under one id are told apart, and of repeated rows one stays. Null and empty
+    texts form a group like any other; rows with a null id belong to no group and all stay.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-documents")
+    named = rows.where("doc_id is not null")
+    groups = near_duplicates(named, "__row", shingle_words=shingle_words, max_distance=max_distance)
+    first = groups.join(named.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row"))["__row"].alias("__row"))
+    return named.join(first.select("__row"), "__row", "left_semi").unionByName(rows.where("doc_id is null")).drop("__row")

@@ -106,7 +106,8 @@ def _written(documents: DataFrame, path: str) -> DataFrame:
 def fetch_country_feeds(spark: SparkSession, base: str) -> DataFrame:
     """The whole fetch job. Documents of landed outcomes are written to a
     landing zone (a folder per country, one document per line); failed and
-    empty countries are written with their reason. Returns the outcomes."""
+    empty countries are written with their reason. Where overlapping runs both got
+    documents for a country, the earlier answer is landed. Returns the outcomes."""
     runs, iso, responses = _tables(spark, base)
     run = new_run_dir(spark, "fetch")
     outcomes = fetch_outcomes(runs, iso, responses)
@@ -114,8 +115,7 @@ def fetch_country_feeds(spark: SparkSession, base: str) -> DataFrame:
     outcomes = spark.read.parquet(f"{run}/outcomes")
     outcomes.where(~F.col("outcome").isin("landed", "already_landed")).write.parquet(f"{run}/not_landed")
     landed = outcomes.where(F.col("outcome") == "landed").select("response_id")
-    classified = FD.classify_responses(responses)
-    docs = _written(_documents(classified.join(landed, "response_id", "left_semi")), f"{run}/documents")
+    docs = _written(landing_documents(responses.join(landed, "response_id", "left_semi")), f"{run}/documents")
     countries = [r[0] for r in outcomes.where(F.col("outcome") == "landed").select("country_code").distinct().collect()]
     LandingZone(spark, f"{run}/landing").land(docs, countries)
     return outcomes

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"</?[a-zA-Z][^>]*>|<[!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.IGNORECASE), re.compile("</title", re.IGNORECASE)
+LINKING = re.compile(r"<(a|base)\b", re.IGNORECASE)
+HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SCHEMA = (
     "page_id long, record_type string, record_id string, refers_to string, target_uri string, date string, "
     "content_type string, content_length long, block_digest string, source_digest string, source_headers string, block string"
@@ -40,13 +41,48 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _markup(source: str) -> tuple[str, str]:
+    """The page without comments and scripts, up to the end of its last tag, and the rest.
+
+    In the first part every tag has an end, so that no search for one runs on to the
+    end of the page.
+    """
+    shown = HIDDEN.sub(" ", source)
+    end = shown.rfind(">") + 1
+    return shown[:end], shown[end:]
+
+
 def page_text(source: str) -> str:
     """The visible text of an HTML page, a line per block."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", source)))
+    tagged, rest = _markup(source)
+    text = TAG.sub("", BREAK.sub("\n", tagged)) + rest
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(source: str) -> str | None:
+    """The page's title, or None where it has none."""
+    tagged, _ = _markup(source)
+    start = TITLE.search(tagged)
+    end = start and TITLE_END.search(tagged, start.end())
+    return " ".join(html.unescape(tagged[start.end() : end.start()]).split()) if end else None
+
+
+def page_links(source: str, target: str) -> list[str]:
+    """The addresses that a page at ``target`` links to, each once, in order.
+
+    Relative ones start from the page's first ``<base href>``, if it has one.
+    """
+    found: dict[str, list[str]] = {"a": [], "base": []}
+    for tag in TAG.finditer(_markup(source)[0]):
+        kind = LINKING.match(tag[0])
+        href = kind and HREF.search(tag[0])
+        if href:
+            found[kind[1].lower()].append(next(filter(None, href.groups()), ""))
+    base = _address(target, found["base"][0]) if found["base"] else target
+    return list(dict.fromkeys(_address(base, link) for link in found["a"]))
+
+
 def _address(base: str, link: str) -> str:
     try:
         return urljoin(base, html.unescape(link.strip()))
@@ -87,13 +123,11 @@ def derived_records(captures: DataFrame) -> DataFrame:
         payload = row.payload or ""
         target, headers, source = row.target_uri or "", row.http_headers or "", row.record_id or ""
         payload_digest = digest(payload.encode("utf-8", "replace"))
-        title = TITLE.search(payload)
-        links = dict.fromkeys(_address(target, next(filter(None, m.groups()), "")) for m in LINK.finditer(payload))
         facts = {
             "warc": {"WARC-Type": "response", "WARC-Record-ID": source, "WARC-Target-URI": target, "WARC-Date": row.date, "WARC-Payload-Digest": payload_digest},
             "http": headers.split("\r\n"),
-            "title": " ".join(html.unescape(title[1]).split()) if title else None,
-            "links": list(links),
+            "title": page_title(payload),
+            "links": page_links(payload, target),
         }
         blocks = [("metadata", "application/json", json.dumps(facts, ensure_ascii=False)), ("conversion", "text/plain; charset=utf-8", page_text(payload))]
         for kind, content_type, block in blocks:
@@ -121,7 +155,7 @@ def write_records(records: DataFrame, folder: str) -> None:
         F.concat(F.lit("WARC-Type: "), "record_type"),
         F.concat(F.lit("WARC-Record-ID: "), "record_id"),
         F.concat(F.lit("WARC-Refers-To: "), "refers_to"),
-        F.concat(F.lit("WARC-Target-URI: "), "target_uri"),
+        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("target_uri", r"[\r\n]+", "")),
         F.concat(F.lit("WARC-Date: "), "date"),
         F.concat(F.lit("WARC-Block-Digest: "), "block_digest"),
         F.concat(F.lit("Content-Type: "), "content_type"),

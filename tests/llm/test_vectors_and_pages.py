@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import json
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -71,3 +72,27 @@ def test_records_survive_a_file(spark, tmp_path):
         assert warc.digest(rest[:size]) in head.decode() and rest[size : size + 4] == b"\r\n\r\n"
         data, found = rest[size + 4 :], found + 1
     assert found == 6
+
+
+def test_links_that_count():
+    page = "<!-- <a href='/no'> --><script>'<a href=/no>'</script><BASE href='/sub/'><a class=x href=one>1</a><a name=y>2</a><A HREF=\"/two\">3</A><a href=one>"
+    assert warc.page_links(page, "http://h.example/p") == ["http://h.example/sub/one", "http://h.example/two"]
+    assert warc.page_links("", "http://h.example/p") == [] and warc.page_title("<title>open") is None
+
+
+def test_broken_pages_take_no_longer():
+    for part in ("<a ", "<title ", "<a href ", "< ", "<!-- ", "<script ", "</title "):
+        for end in ("", ">"):
+            page = part * 100_000 + end
+            start = time.monotonic()
+            assert warc.page_links(page, "") == [] and warc.page_title(page) is None
+            warc.page_text(page)
+            assert time.monotonic() - start < 10
+
+
+def test_odd_pages(spark):
+    pages = [(1, "http://h.example/\r\nX: y", "<p>A"), (1, "http://h.example/\r\nX: y", "<p>A"), (2, "", "")]
+    table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, record_id string")
+    records = warc.derived_records(warc.responses(table))
+    assert sorted((r.page_id, r.record_type, r.block) for r in records.collect() if r.record_type == "conversion") == [(1, "conversion", "A")] * 2 + [(2, "conversion", "")]
+    assert warc.derived_records(warc.responses(table.limit(0))).count() == 0

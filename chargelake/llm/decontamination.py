@@ -23,7 +23,9 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
+#: Scripts written without spaces (Thai to Khmer, Japanese, Chinese), of which each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 BASE = 1_000_003
 MODULUS = (1 << 61) - 1
 SCHEMA = "doc_id long, item_id long, matched_words int, item_words int, coverage double, n_tiles int"

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
 
 from chargelake.plans import fetch_jobs
+from chargelake.sources.landing import LandingZone
 from tests import reference_model as RM
 
 
@@ -193,3 +195,23 @@ def test_feed_source_answers_from_recorded_responses(spark, base):
             assert got[c] == (first[c]["http_status"], _status(first[c])[0])
         else:
             assert got[c] == (None, "network_error")
+
+
+def test_overlapping_runs_land_a_country_once(spark, scratch, monkeypatch):
+    """Both runs start before either answer arrives; the feed is made up."""
+    at = [datetime(2026, 3, 2, hour, tzinfo=timezone.utc) for hour in range(4)]
+    tables = {
+        "fetch_runs": ([(1, at[0], ["SE"]), (2, at[1], ["SE"])], "run_id long, started_at timestamp, requested_codes array<string>"),
+        "iso_countries": ([("SE",)], "country_code string"),
+        "feed_responses": (
+            [(n, n, "SE", at[n + 1], 0, 200, None, f'[{{"UUID": "a{n}"}}, {{"UUID": "b"}}]') for n in (1, 2)],
+            "response_id long, run_id long, country_code string, requested_at timestamp, max_results int, http_status int, error string, body string",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(fetch_jobs, "new_run_dir", lambda _spark, job: f"{scratch}/{job}")
+    outcomes = fetch_jobs.fetch_country_feeds(spark, scratch).collect()
+    assert [(r.outcome, r.n_documents) for r in outcomes] == [("landed", 2)] * 2
+    landed = LandingZone(spark, f"{scratch}/fetch/landing").read().collect()
+    assert sorted((r.pos, r.response_id, json.loads(r.document)["UUID"]) for r in landed) == [(0, 1, "a1"), (1, 1, "b")]

@@ -18,6 +18,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -28,7 +29,7 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>", re.IGNORECASE)
 TAG = re.compile(r"</?[a-zA-Z][^>]*>|<[!?][^>]*>")
 TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.IGNORECASE), re.compile("</title", re.IGNORECASE)
-LINKING = re.compile(r"<(a|base)\b", re.IGNORECASE)
+LINKING = re.compile(r"<(a|base)\b[^>]*>", re.IGNORECASE)
 HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SCHEMA = (
     "page_id long, record_type string, record_id string, refers_to string, target_uri string, date string, "
@@ -41,6 +42,7 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+@lru_cache(maxsize=1)  # a page's text, title and links are taken one after another
 def _markup(source: str) -> tuple[str, str]:
     """The page without comments and scripts, up to the end of its last tag, and the rest.
 
@@ -74,11 +76,10 @@ def page_links(source: str, target: str) -> list[str]:
     Relative ones start from the page's first ``<base href>``, if it has one.
     """
     found: dict[str, list[str]] = {"a": [], "base": []}
-    for tag in TAG.finditer(_markup(source)[0]):
-        kind = LINKING.match(tag[0])
-        href = kind and HREF.search(tag[0])
+    for tag in LINKING.finditer(_markup(source)[0]):
+        href = HREF.search(tag[0])
         if href:
-            found[kind[1].lower()].append(next(filter(None, href.groups()), ""))
+            found[tag[1].lower()].append(next(filter(None, href.groups()), ""))
     base = _address(target, found["base"][0]) if found["base"] else target
     return list(dict.fromkeys(_address(base, link) for link in found["a"]))
 

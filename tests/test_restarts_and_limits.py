@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargelake.operators import documents as D
+from chargelake.operators import components
 from chargelake.operators.components import connected_components
 from chargelake.operators.proximity import proximity_clusters
 from chargelake.plans.ingest import ConstraintViolation, SnapshotMerge, snapshot_instant
@@ -85,13 +86,24 @@ def test_long_chain_is_one_cluster(spark, scratch):
     assert {(r.cluster_id, r.cluster_size) for r in rows} == {("p0000", 150), ("z", 1)}
 
 
-def test_components(spark):
+@pytest.mark.parametrize("part_edges", [10, 10_000])
+def test_components(spark, part_edges, monkeypatch):
+    monkeypatch.setattr(components, "PART_EDGES", part_edges)
     edges = [(i, i + 1) for i in range(100)] + [(200, 201), (300, 300), (None, 7), (201, 202), (202, 200)]
     rows = connected_components(spark, spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert {r.node: r.component for r in rows} == {i: 0 for i in range(101)} | {200: 200, 201: 200, 202: 200}
     assert connected_components(spark, spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
 
 
+def test_edges_of_a_large_group_are_dealt_out(spark):
+    star = spark.range(1, 100_001).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+    both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    dealt = both.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(20)))
+    assert dealt.groupBy("u", "part").count().agg(F.max("count")).first()[0] < 6_000
+    rows = connected_components(spark, star, "u", "v").groupBy("component").count().collect()
+    assert [tuple(r) for r in rows] == [(0, 100_001)]
+
+
 def test_version_log_names_readable_versions(spark, scratch):
     job = SnapshotMerge(spark, f"{scratch}/d", range_rows=15)
     job.run(None, None, _lines(spark))

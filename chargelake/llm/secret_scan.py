@@ -5,9 +5,11 @@ or ``token``, access keys that begin with ``AKIA``, and long lower-case hex stri
 
 Other secrets are found by *novelty*. Strings that follow a sensitive word are
 compressed with Zstandard primed with a dictionary of identifiers and the text
-around them. A name, a path or a repeated value costs few additional bytes there; a
-generated key costs about the entropy of its alphabet, and is reported. Strings that
-read like names have to cost more, as new names aren't in the dictionary.
+around them. A name or a path costs few additional bytes there; a generated key costs
+about the entropy of its alphabet, and is reported. Other copies of a string don't count
+as its surroundings, so a key that stands in two places is found in both. Strings that
+read like names have to cost more, as new names aren't in the dictionary. The blocks in
+which private keys are exchanged are measured in the same way, each as a whole.
 """
 
 from __future__ import annotations
@@ -34,6 +36,13 @@ SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters between a sensitive word and a candidate, at most.
 REACH = 40
+#: What may lie between the two where the candidate is on a later line.
+NEXT_LINE = re.compile(r"""[^\n]*[:=][\s"'`|>(\[{\\-]*""")
+#: A private key in text form: its first line, header fields, encoded bytes and last line.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----\s*(?:[A-Za-z-]{1,40}:[^\n]*\s+)*"
+    r"([A-Za-z0-9+/=\s\\]+)(?:-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----)?"
+)
 #: Names and words that are common next to credentials and no secret themselves.
 IDENTIFIERS = (
     "access_token refresh_token client_secret client_id api_key private_key public_key password username "
@@ -53,9 +62,11 @@ class NoveltyMeter:
         self.around = around
 
     def added_bytes(self, text: str, start: int, end: int) -> int:
-        context = text[max(0, start - self.around) : start] + text[end : end + self.around]
-        known = context.encode("utf-8", "replace")
-        value = text[start:end].encode("utf-8", "replace")
+        value, reach = text[start:end], self.around + end - start
+        # Copies of the value are left out, also those that the edge of the surroundings cuts.
+        before = text[max(0, start - reach) : start].replace(value, "")[-self.around :]
+        after = text[end : end + reach].replace(value, "")[: self.around]
+        known, value = (before + after).encode("utf-8", "replace"), value.encode("utf-8", "replace")
         return len(self.compressor.compress(known + b"\n" + value)) - len(self.compressor.compress(known + b"\n"))
 
 
@@ -89,20 +100,33 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def key_blocks(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int, int]]:
+    """Private-key blocks whose bytes are as new as random ones; placeholders are not."""
+    found = []
+    for match in KEY_BLOCK.finditer(text) if "PRIVATE KEY" in text else ():
+        value = re.sub(r"\s|\\[nr]", "", match[1])
+        if len(value) >= 16 and meter.added_bytes(value, 0, len(value)) >= min_novelty * random_bytes(value):
+            found.append((match.start(), 3, match.end()))
+    return found
+
+
 def novel_secrets(text: str, known: list[tuple[int, int, int]], meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int, int]]:
     """Strings after a sensitive word that add at least ``min_novelty`` of what random ones hold.
 
-    Strings that read like names have to add as many bytes per character.
+    Strings that read like names have to add as many bytes per character. Private-key
+    blocks need no such word.
     """
+    blocks = key_blocks(text, meter, min_novelty)
+    known = sorted(known + blocks)
     words = [m.end() for m in SENSITIVE_WORD.finditer(text)]
     if not words:
-        return []
-    found, word, following = [], 0, 0
+        return blocks
+    found, word, following = blocks, 0, 0
     for match in CANDIDATE.finditer(text, words[0]):
         start, end = match.span()
         while word + 1 < len(words) and words[word + 1] <= start:
             word += 1
-        if start - words[word] > REACH or "\n" in text[words[word] : start]:
+        if start - words[word] > REACH or ("\n" in text[words[word] : start] and not NEXT_LINE.fullmatch(text, words[word], start)):
             continue
         while following < len(known) and known[following][2] <= start:
             following += 1

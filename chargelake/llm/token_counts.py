@@ -7,7 +7,8 @@ start minus the number of merges. The pairs wait in a heap and the symbols form
 linked list, so a merge costs a logarithm of the length and not a scan.
 
 White space is part of the pieces but only at their beginning, so a text falls apart
-into independent words; each worker remembers the counts of words it has seen.
+into independent words; each worker remembers the counts of short words it has seen.
+Texts in scripts without spaces are long words, which hardly repeat and aren't kept.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 CACHED_WORDS = 1 << 20
+#: Characters of the longest word whose count is remembered.
+CACHED_LENGTH = 32
 _counters: dict[int, "MergeCounter"] = {}
 
 
@@ -84,9 +87,14 @@ class MergeCounter:
         known = self.words
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in set(words).difference(known):
+        new = set(words).difference(known)
+        for word in new:
             known[word] = self.count_word(word)
-        return sum(map(known.__getitem__, words))
+        total = sum(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return total
 
 
 def _counter(model: bytes) -> MergeCounter:

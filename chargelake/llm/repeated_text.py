@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
         raise ValueError(f"span must be at least {2 * GRAM}")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # The mark tells apart rows that share an id.
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.hash("text").alias("mark"), F.col("doc_id").isNull().alias("unnamed"), data.alias("data"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("mark"), F.col("doc_id").isNull().alias("unnamed"), data.alias("data"))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,9 +196,9 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
             if found:
                 yield pd.DataFrame(dict(zip(("a", "b", "id", "mark", "lo", "hi"), map(np.concatenate, zip(*found)))))
 
-    suffixes = texts.where(F.octet_length("data") >= span).select("id", "mark", "data").mapInPandas(runs, "a long, b long, id long, mark int, lo int, hi int")
+    suffixes = texts.where(F.octet_length("data") >= span).select("id", "mark", "data").mapInPandas(runs, "a long, b long, id long, mark long, lo int, hi int")
     buckets = suffixes.repartitionByRange("a", "b", "id", "lo")
-    compared = stored(buckets.mapInPandas(_compare_runs, "a long, id long, mark int, lo int, hi int, repeated boolean"), "repeated-runs")
+    compared = stored(buckets.mapInPandas(_compare_runs, "a long, id long, mark long, lo int, hi int, repeated boolean"), "repeated-runs")
 
     key = ["id", "mark"]
     entry = F.struct("a", "lo", "hi")
@@ -209,7 +209,7 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
     large = unsure_runs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP)
     parts = parts.join(large, "a", "left").withColumn("divided", F.col("n").isNotNull())
     parts = parts.withColumn("part", F.when(F.col("divided"), F.pmod(F.xxhash64("id", "mark", "lo"), F.ceil(F.col("n") / GROUP))).otherwise(0).cast("int")).drop("n")
-    checked = parts.repartitionByRange("a", "part").mapInPandas(_compare_windows(span), "a long, b long, id long, mark int, lo int, hi int, state string")
+    checked = parts.repartitionByRange("a", "part").mapInPandas(_compare_windows(span), "a long, b long, id long, mark long, lo int, hi int, state string")
     checked = stored(checked, "repeated-windows")
     place = F.struct("id", "mark", "lo", "hi")
     # Each bucket names a window at most once, so a list is no longer than the number of buckets.

@@ -116,7 +116,7 @@ def _group_links(fps: np.ndarray, ids: np.ndarray, table: np.ndarray, max_distan
 
 
 def links(distinct: DataFrame, max_distance: int = 3, tile_rows: int = 4096) -> DataFrame:
-    """Links ``a``, ``b`` that connect all rows whose fingerprints are near.
+    """Links ``a``, ``b`` between ids that connect all rows whose fingerprints are near.
 
     ``distinct`` has one row per fingerprint: ``fingerprint`` and ``id``. The
     links hold the same connected components as the full list of near pairs.
@@ -164,15 +164,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``fingerprint`` is 16 lower-case hex digits. ``component_id`` is the smallest
     id that can be reached over links of at most ``max_distance`` differing bits,
     the document's own included. Null and empty texts have fingerprint zero and
-    are linked like any other. Repeated rows come back as often as they occur.
+    are linked like any other. Repeated rows come back as often as they occur; different
+    texts under one id are linked each by its own fingerprint.
     Rows with a null id get a fingerprint, link nothing and have a null component.
     An empty table gives an empty result; other columns are ignored.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words).withColumnRenamed(id_col, "id"), "simhash")
     distinct = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id"))
-    components = connected_components(docs.sparkSession, links(distinct, max_distance), "a", "b")
-    named = distinct.join(components, distinct["id"] == components["node"], "left")
-    named = named.select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    # Fingerprints are the nodes: different texts under one id stay apart.
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("id"))
+    components = connected_components(docs.sparkSession, links(nodes, max_distance), "a", "b")
+    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    least = components.join(least, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    named = distinct.join(least, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
     result = prints.join(named, "fingerprint", "left")
     return result.select(
         F.col("id").alias(id_col),

@@ -13,31 +13,31 @@ overwrites rather than duplicates.
   and file country, dropping lines that land more than ten days after their
   fetch; the event-time watermark on ``fetched_at`` lets the state of old
   snapshots be evicted.
-* :func:`start_site_ingest` keeps, per snapshot and UUID, the winning line in
-  ingest order whatever its arrival time, and after each micro-batch rebuilds
-  the site rows of the touched UUIDs from the stored table and all winners, so
-  the final table equals applying the snapshots in order. Winners are kept
-  compacted (one row per snapshot and UUID), so each micro-batch reads state
-  proportional to the sites, not to every line ever landed.
+* :func:`start_quarantine` writes the lines that can't become a site, with the reason.
+* :func:`start_site_ingest` keeps, per site and snapshot, the winning line in
+  ingest order whatever its arrival time, as keyed state. A micro-batch reads and
+  writes the state of the sites in it only, and rebuilds their rows from the stored
+  table and their winners, so the final table equals applying the snapshots in order.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from chargelake.operators import documents as D
-from chargelake.operators.dedupe import first_per_key
 from chargelake.session import configure
 from chargelake.sources import fs
 from chargelake.specs import POIS
 
 LINE_SCHEMA = "source_path string, fetched_at timestamp, pos int, landed_at timestamp, body string"
 ACCEPT_LATE = "10 days"
+#: What is kept of a snapshot's winning line; the first two columns are the ingest order.
+WINNER = ("source_path", "pos", *POIS.values)
+WINNER_SCHEMA = ", ".join(["source_path string", "pos int", *(f"{c} {POIS.schema[c].dataType.simpleString()}" for c in POIS.values)])
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -105,6 +105,53 @@ def start_snapshot_counts(spark: SparkSession, folder: str, changelog: str, chec
     )
 
 
+class SnapshotWinners(StatefulProcessor):
+    """Per site, the first line in ingest order of every snapshot, however late it lands.
+
+    A site whose lines change a winner comes out with all its winners; a site whose lines
+    are only repeats doesn't. Lines are read one by one, so a site with very many of them
+    needs no more memory than one line per snapshot.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.winners = handle.getMapState("winners", "fetched_us long", WINNER_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        held = {at[0]: tuple(line) for at, line in self.winners.iterator()}
+        changed = set()
+        for row in rows:
+            line = tuple(row[c] for c in WINNER)
+            if row.fetched_us not in held or line[:2] < held[row.fetched_us][:2]:
+                held[row.fetched_us] = line
+                changed.add(row.fetched_us)
+        for at in changed:
+            self.winners.updateValue((at,), held[at])
+        if changed:
+            for at, line in held.items():
+                yield Row(**dict(zip(("poi_uuid", "fetched_us", *WINNER), (key[0], at, *line))))
+
+    def close(self) -> None:
+        pass
+
+
+def _classified_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return D.with_reason(D.classify(D.loaded_lines(read_landing_stream(spark, folder))))
+
+
+def start_quarantine(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamingQuery:
+    """Write each line that can't become a site, with its reason, to a Parquet file sink."""
+    _prepare(spark)
+    rejected = _classified_stream(spark, folder).where(F.col("reason").isNotNull())
+    return (
+        rejected.select("source_path", "pos", "fetched_at", "landed_at", "body", "reason")
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_site_ingest(
     spark: SparkSession, folder: str, stored_pois: str, state: str, checkpoint: str
 ) -> StreamingQuery:
@@ -117,59 +164,30 @@ def start_site_ingest(
     from chargelake.session import session_time_zone
 
     tz = session_time_zone(spark)
-    lines = D.loaded_lines(read_landing_stream(spark, folder))
-    classified = D.with_reason(D.classify(lines))
+    rows = D.with_site_digest(D.site_rows(_classified_stream(spark, folder).where(F.col("valid"))))
+    lines = rows.select("poi_uuid", F.unix_micros("fetched_at").alias("fetched_us"), *WINNER)
+    winners = lines.groupBy("poi_uuid").transformWithState(
+        SnapshotWinners(), f"poi_uuid string, fetched_us long, {WINNER_SCHEMA}", outputMode="Update", timeMode="None"
+    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.col("reason").isNotNull()).select(
-            "source_path", "pos", "fetched_at", "landed_at", "body", "reason"
-        ).write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id:08d}")
-        rows = D.with_site_digest(D.site_rows(batch.where(F.col("valid")))).withColumn(
-            "_batch_ts", utc_wall_clock(F.col("fetched_at"), tz)
-        )
-        fresh = first_per_key(rows, ["fetched_at", "poi_uuid"], ["source_path", "pos"])
-        fresh.write.mode("overwrite").parquet(f"{state}/arrivals/batch={batch_id:08d}")
-        batch.unpersist()
-        arrivals = spark.read.parquet(f"{state}/arrivals/batch={batch_id:08d}").drop("batch")
-        # Fold this batch's winners into the compacted winners table: one row
-        # per (snapshot, UUID), the first line in ingest order seen so far,
-        # written to a new folder and published by a pointer named by the
-        # batch. A replayed batch finds its pointer and reuses that table.
-        pointer = f"{state}/winners/_pointers/{batch_id:08d}.json"
-        if fs.exists(spark, pointer):
-            path = json.loads(fs.read_text(spark, pointer))["path"]
-        else:
-            current = _current_winners(spark, state)
-            merged = arrivals if current is None else current.unionByName(arrivals)
-            winners = first_per_key(merged, ["fetched_at", "poi_uuid"], ["source_path", "pos"])
-            path = f"{state}/winners/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-            winners.write.parquet(path)
-            fs.write_text_atomically(spark, pointer, json.dumps({"path": path}))
-        touched = arrivals.select("poi_uuid").distinct()
-        rebuild_sites(spark, stored_pois, path, touched).write.mode("overwrite").parquet(
-            f"{state}/sites/batch={batch_id:08d}"
-        )
+        # Written first, since the rows are needed several times; a replayed batch overwrites its own folder.
+        path = f"{state}/winners/batch={batch_id:08d}"
+        batch.withColumn("fetched_at", F.timestamp_micros("fetched_us")).write.mode("overwrite").parquet(path)
+        changed = spark.read.parquet(path).withColumn("_batch_ts", utc_wall_clock(F.col("fetched_at"), tz))
+        rebuild_sites(spark, stored_pois, changed).write.mode("overwrite").parquet(f"{state}/sites/batch={batch_id:08d}")
 
     return (
-        classified.writeStream.foreachBatch(ingest)
+        winners.writeStream.outputMode("update")
+        .foreachBatch(ingest)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _current_winners(spark: SparkSession, state: str) -> DataFrame | None:
-    """The latest published winners table (pointer files are named by batch)."""
-    names = [n for n in fs.list_names(spark, f"{state}/winners/_pointers") if n.endswith(".json")]
-    if not names:
-        return None
-    latest = json.loads(fs.read_text(spark, f"{state}/winners/_pointers/{max(names)}"))["path"]
-    return spark.read.parquet(latest)
-
-
-def rebuild_sites(spark: SparkSession, stored_pois: str, winners_log: str, touched: DataFrame) -> DataFrame:
-    """Site rows of the ``touched`` UUIDs after applying, in snapshot order,
+def rebuild_sites(spark: SparkSession, stored_pois: str, winners: DataFrame) -> DataFrame:
+    """Site rows of the UUIDs in ``winners`` after applying, in snapshot order,
     each snapshot's winning line to the stored row.
 
     A snapshot updates the row when its digest differs from the row's digest at
@@ -178,11 +196,7 @@ def rebuild_sites(spark: SparkSession, stored_pois: str, winners_log: str, touch
     snapshot gives the values; the first appearance of a new UUID gives its
     timestamps.
     """
-    stored = POIS.conform(spark.read.parquet(stored_pois)).join(touched, "poi_uuid", "left_semi")
-    log = spark.read.parquet(winners_log).join(touched, "poi_uuid", "left_semi")
-    winners = log.groupBy("fetched_at", "poi_uuid").agg(
-        F.min(F.struct("source_path", "pos", *POIS.values, "_batch_ts")).alias("_w")
-    ).select("fetched_at", "poi_uuid", *[F.col("_w." + c).alias(c) for c in (*POIS.values, "_batch_ts")])
+    stored = POIS.conform(spark.read.parquet(stored_pois)).join(winners, "poi_uuid", "left_semi")
     w = Window.partitionBy("poi_uuid").orderBy("fetched_at")
     seq = winners.withColumn("_n", F.row_number().over(w)).withColumn("_prev", F.lag("payload_hash").over(w))
     seq = seq.join(stored.select("poi_uuid", F.col("payload_hash").alias("_stored_hash"), F.lit(True).alias("_stored")), "poi_uuid", "left")
@@ -201,7 +215,7 @@ def rebuild_sites(spark: SparkSession, stored_pois: str, winners_log: str, touch
             F.col("_first_ts").alias("updated_at"),
         ).select(*POIS.columns)
     )
-    out = base.join(last_change, "poi_uuid", "left").select(
+    return base.join(last_change, "poi_uuid", "left").select(
         *[
             F.when(F.col("_v").isNotNull(), F.col("_v." + c)).otherwise(F.col(c)).alias(c)
             if c in POIS.values
@@ -209,7 +223,6 @@ def rebuild_sites(spark: SparkSession, stored_pois: str, winners_log: str, touch
             for c in POIS.columns
         ]
     )
-    return out.join(touched, "poi_uuid", "left_semi")
 
 
 def read_site_table(spark: SparkSession, stored_pois: str, state: str) -> DataFrame:

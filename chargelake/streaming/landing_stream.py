@@ -14,19 +14,17 @@ overwrites rather than duplicates.
   fetch; the event-time watermark on ``fetched_at`` lets the state of old
   snapshots be evicted.
 * :func:`start_quarantine` writes the lines that can't become a site, with the reason.
-* :func:`start_site_ingest` keeps, per site and snapshot, the winning line in
-  ingest order whatever its arrival time, as keyed state. A micro-batch reads and
-  writes the state of the sites in it only, and rebuilds their rows from the stored
-  table and their winners, so the final table equals applying the snapshots in order.
+* :func:`start_site_ingest` keeps the parsed lines. Per site and snapshot the first line
+  in ingest order wins, whatever its arrival time. A micro-batch finds the winners by keys
+  and digests alone, and writes the rows of the sites for which it changed one, so the
+  final table equals applying the snapshots in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from chargelake.operators import documents as D
 from chargelake.session import configure
@@ -35,9 +33,6 @@ from chargelake.specs import POIS
 
 LINE_SCHEMA = "source_path string, fetched_at timestamp, pos int, landed_at timestamp, body string"
 ACCEPT_LATE = "10 days"
-#: What is kept of a snapshot's winning line; the first two columns are the ingest order.
-WINNER = ("source_path", "pos", *POIS.values)
-WINNER_SCHEMA = ", ".join(["source_path string", "pos int", *(f"{c} {POIS.schema[c].dataType.simpleString()}" for c in POIS.values)])
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -105,43 +100,17 @@ def start_snapshot_counts(spark: SparkSession, folder: str, changelog: str, chec
     )
 
 
-class SnapshotWinners(StatefulProcessor):
-    """Per site, the first line in ingest order of every snapshot, however late it lands.
-
-    A site whose lines change a winner comes out with all its winners; a site whose lines
-    are only repeats doesn't. Lines are read one by one, so a site with very many of them
-    needs no more memory than one line per snapshot.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.winners = handle.getMapState("winners", "fetched_us long", WINNER_SCHEMA)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        held = {at[0]: tuple(line) for at, line in self.winners.iterator()}
-        changed = set()
-        for row in rows:
-            line = tuple(row[c] for c in WINNER)
-            if row.fetched_us not in held or line[:2] < held[row.fetched_us][:2]:
-                held[row.fetched_us] = line
-                changed.add(row.fetched_us)
-        for at in changed:
-            self.winners.updateValue((at,), held[at])
-        if changed:
-            for at, line in held.items():
-                yield Row(**dict(zip(("poi_uuid", "fetched_us", *WINNER), (key[0], at, *line))))
+def _classified_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of the landing folder, parsed by all cores however few files hold them."""
+    lines = D.loaded_lines(read_landing_stream(spark, folder, files_per_batch))
+    dealt = lines.repartition(spark.sparkContext.defaultParallelism, "source_path", "pos")
+    return D.with_reason(D.classify(dealt))
 
-    def close(self) -> None:
-        pass
 
-
-def _classified_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return D.with_reason(D.classify(D.loaded_lines(read_landing_stream(spark, folder))))
-
-
-def start_quarantine(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamingQuery:
+def start_quarantine(spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Write each line that can't become a site, with its reason, to a Parquet file sink."""
     _prepare(spark)
-    rejected = _classified_stream(spark, folder).where(F.col("reason").isNotNull())
+    rejected = _classified_stream(spark, folder, files_per_batch).where(F.col("reason").isNotNull())
     return (
         rejected.select("source_path", "pos", "fetched_at", "landed_at", "body", "reason")
         .writeStream.format("parquet")
@@ -153,76 +122,68 @@ def start_quarantine(spark: SparkSession, folder: str, sink: str, checkpoint: st
 
 
 def start_site_ingest(
-    spark: SparkSession, folder: str, stored_pois: str, state: str, checkpoint: str
+    spark: SparkSession, folder: str, stored_pois: str, state: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Maintain the site table under ``state`` from the landing stream.
 
     ``stored_pois`` is the Parquet site table before the stream starts.
     """
     _prepare(spark)
-    from chargelake.plans.ingest import utc_wall_clock
-    from chargelake.session import session_time_zone
-
-    tz = session_time_zone(spark)
-    rows = D.with_site_digest(D.site_rows(_classified_stream(spark, folder).where(F.col("valid"))))
-    lines = rows.select("poi_uuid", F.unix_micros("fetched_at").alias("fetched_us"), *WINNER)
-    winners = lines.groupBy("poi_uuid").transformWithState(
-        SnapshotWinners(), f"poi_uuid string, fetched_us long, {WINNER_SCHEMA}", outputMode="Update", timeMode="None"
-    )
+    rows = D.with_site_digest(D.site_rows(_classified_stream(spark, folder, files_per_batch).where(F.col("valid"))))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # Written first, since the rows are needed several times; a replayed batch overwrites its own folder.
-        path = f"{state}/winners/batch={batch_id:08d}"
-        batch.withColumn("fetched_at", F.timestamp_micros("fetched_us")).write.mode("overwrite").parquet(path)
-        changed = spark.read.parquet(path).withColumn("_batch_ts", utc_wall_clock(F.col("fetched_at"), tz))
-        rebuild_sites(spark, stored_pois, changed).write.mode("overwrite").parquet(f"{state}/sites/batch={batch_id:08d}")
+        # A replayed batch overwrites its own folders and reads none of a later one.
+        lines = batch.withColumn("line", F.monotonically_increasing_id())
+        lines.write.mode("overwrite").parquet(f"{state}/lines/batch={batch_id:08d}")
+        held = spark.read.schema(lines.schema.add("batch", "long")).parquet(f"{state}/lines").where(F.col("batch") <= batch_id)
+        rebuild_sites(spark, stored_pois, held, batch_id).write.mode("overwrite").parquet(f"{state}/sites/batch={batch_id:08d}")
 
     return (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(ingest)
+        rows.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def rebuild_sites(spark: SparkSession, stored_pois: str, winners: DataFrame) -> DataFrame:
-    """Site rows of the UUIDs in ``winners`` after applying, in snapshot order,
-    each snapshot's winning line to the stored row.
+def rebuild_sites(spark: SparkSession, stored_pois: str, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of the sites for which batch ``batch_id`` changed a snapshot's winning line,
+    after applying each snapshot's winner to the stored row in snapshot order.
 
     A snapshot updates the row when its digest differs from the row's digest at
     that point (or that digest is NULL), which is the digest of the previous
     appearance, or of the stored row for the first one. The last updating
     snapshot gives the values; the first appearance of a new UUID gives its
-    timestamps.
+    timestamps. Documents are read only once it is known which ones are needed.
     """
-    stored = POIS.conform(spark.read.parquet(stored_pois)).join(winners, "poi_uuid", "left_semi")
-    w = Window.partitionBy("poi_uuid").orderBy("fetched_at")
-    seq = winners.withColumn("_n", F.row_number().over(w)).withColumn("_prev", F.lag("payload_hash").over(w))
-    seq = seq.join(stored.select("poi_uuid", F.col("payload_hash").alias("_stored_hash"), F.lit(True).alias("_stored")), "poi_uuid", "left")
+    from chargelake.plans.ingest import utc_wall_clock
+    from chargelake.session import session_time_zone
+
+    # Of a line landed twice the earlier copy wins, so that repeats change no site.
+    first = F.min(F.struct("source_path", "pos", "batch", "line", "payload_hash")).alias("w")
+    winners = lines.groupBy("poi_uuid", "fetched_at").agg(first).select("poi_uuid", "fetched_at", "w.batch", "w.line", "w.payload_hash")
+    site = Window.partitionBy("poi_uuid")
+    order = site.orderBy("fetched_at")
+    seq = winners.withColumn("_last", F.max("batch").over(site)).where(F.col("_last") == batch_id)
+    seq = seq.withColumn("_n", F.row_number().over(order)).withColumn("_prev", F.lag("payload_hash").over(order))
+    stored = POIS.conform(spark.read.parquet(stored_pois))
+    known = stored.select("poi_uuid", F.col("payload_hash").alias("_stored_hash"), F.lit(True).alias("_stored"))
     prev = F.when(F.col("_n") == 1, F.col("_stored_hash")).otherwise(F.col("_prev"))
-    is_stored = F.coalesce(F.col("_stored"), F.lit(False))
-    changes = (F.col("_n") == 1) & ~is_stored | prev.isNull() | (prev != F.col("payload_hash"))
-    last_change = seq.where(changes).groupBy("poi_uuid").agg(
-        F.max_by(F.struct(*POIS.values), F.col("fetched_at")).alias("_v")
-    )
-    first_seen = seq.where(F.col("_n") == 1).select("poi_uuid", F.col("_batch_ts").alias("_first_ts"))
-    base = stored.unionByName(
-        first_seen.join(stored.select("poi_uuid"), "poi_uuid", "left_anti").select(
-            "poi_uuid",
-            *[F.lit(None).cast(POIS.schema[c].dataType).alias(c) for c in POIS.values],
-            F.col("_first_ts").alias("created_at"),
-            F.col("_first_ts").alias("updated_at"),
-        ).select(*POIS.columns)
+    changes = prev.isNull() | (prev != F.col("payload_hash"))
+    latest = F.max_by(F.struct("batch", "line"), F.when(changes, F.col("fetched_at"))).alias("_at")
+    sites = seq.join(known, "poi_uuid", "left").groupBy("poi_uuid").agg(
+        latest, F.min("fetched_at").alias("_first"), F.bool_or("_stored").alias("_stored")
     )
-    return base.join(last_change, "poi_uuid", "left").select(
-        *[
-            F.when(F.col("_v").isNotNull(), F.col("_v." + c)).otherwise(F.col(c)).alias(c)
-            if c in POIS.values
-            else F.col(c)
-            for c in POIS.columns
-        ]
+    sites = sites.select("poi_uuid", "_at.batch", "_at.line", "_first", F.coalesce("_stored", F.lit(False)).alias("_stored"))
+    # The keys are the small side, so documents are neither sorted nor held in memory.
+    new = lines.join(sites.hint("shuffle_hash"), ["poi_uuid", "batch", "line"])
+    times = stored.select("poi_uuid", *(F.col(c).alias(f"_{c}") for c in POIS.audit))
+    seen = utc_wall_clock(F.col("_first"), session_time_zone(spark))
+    new = new.join(times, "poi_uuid", "left").select(
+        "poi_uuid", *POIS.values, *(F.when(F.col("_stored"), F.col(f"_{c}")).otherwise(seen).alias(c) for c in POIS.audit)
     )
+    same = stored.join(sites.where(F.col("batch").isNull()), "poi_uuid", "left_semi")
+    return new.select(*POIS.columns).unionByName(same)
 
 
 def read_site_table(spark: SparkSession, stored_pois: str, state: str) -> DataFrame:

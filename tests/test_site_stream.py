@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from chargelake.specs import POIS
 from chargelake.streaming import landing_stream
 
@@ -48,3 +50,12 @@ def test_batches_write_only_the_sites_they_change(spark, scratch):
     assert written() == {"s2"}
     landing_stream.start_quarantine(spark, folder, f"{scratch}/bad", f"{scratch}/bad-checkpoint").awaitTermination()
     assert [r.pos for r in spark.read.parquet(f"{scratch}/bad").collect()] == [8]
+
+
+def test_the_lines_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    spark.createDataFrame([], POIS.schema).write.parquet(f"{scratch}/stored")
+    _land(spark, f"{scratch}/landing", [(0, pos, f"s{pos}", "title") for pos in range(64)])
+    landing_stream.start_site_ingest(spark, f"{scratch}/landing", f"{scratch}/stored", f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+    written = spark.read.parquet(f"{scratch}/state/lines")
+    assert written.count() == 64
+    assert written.select(F.input_file_name()).distinct().count() > 1

@@ -7,10 +7,10 @@ Everything on the way from text to spans is built from Spark SQL functions:
 * **Generators** propose further spans generously in what the rules leave over:
   obfuscated addresses and any longer group of digits.
 * **Gradient-boosted trees** judge each proposal by its format and its context.
-  What is personal they learn from the rules' spans in a bounded sample, rewritten
+  What is personal they learn from the rules' spans in all documents, rewritten
   in place into forms that no rule accepts: phone numbers without ``+``, addresses
   with ``@`` and dots spelled out. A threshold calibrated on a held-back share of
-  the sample to a stated precision selects the spans that are added.
+  the documents to a stated precision selects the spans that are added.
 
 The fitted trees become one SQL expression, so finding, judging and redacting is a
 single projection: texts are neither shuffled nor written.
@@ -35,7 +35,7 @@ CONTEXT = r"(?i)(mail|e-mail|phone|tel|call|fax|mobile|contact|card|account|iban
 
 #: How ``@`` and the dots of a host are spelled out.
 SPELLED = ((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."))
-#: Fitted on besides the sample, so that small tables have examples of both classes.
+#: Fitted on besides the documents, so that small tables have examples of both classes.
 EXAMPLES = (
     "Call +1 (201) 555-0123 or write to jane.doe@example.org.",
     "Tel. +49 30 5550 1234, mail: info@mail.example.com",
@@ -182,27 +182,25 @@ class SpanJudge:
         return total >= self.margin
 
 
-def train(docs: DataFrame, max_docs: int = 8192, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge | None:
-    """Fit the trees on the proposals in about ``max_docs`` documents.
+def train(docs: DataFrame, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge | None:
+    """Fit the trees on the proposals in all documents.
 
     Rewritten spans of the rules are personal data, proposals that the rules leave
     over are not. As those can be personal data too, the ones shaped like a rewritten
-    span are left out, except for single groups of digits. The documents are chosen by
-    a hash of their id, a third of them is held back for calibration, where all forms
-    of a span count as one. Returns None when no threshold reaches ``precision``; then
+    span are left out, except for single groups of digits. A third of the documents, chosen
+    by a hash of their id, is held back for calibration, where all forms of a span count as
+    one. Equal proposals are counted first, so the trees see each only once, with its weight. Returns None when no threshold reaches ``precision``; then
     only the rules apply.
     """
-    total = docs.count()
-    share = min(1.0, max_docs / max(total, 1))
     order = F.pmod(F.xxhash64(id_col), F.lit(1 << 30))
-    sample = docs.where(order <= int(share * (1 << 30))).select(_plain(F.col(text_col)).alias("text"), (order % 3 == 0).alias("held"))
+    texts = docs.select(_plain(F.col(text_col)).alias("text"), (order % 3 == 0).alias("held"))
     examples = F.array(*(F.struct(F.lit(t).alias("text"), F.lit(i % 2 == 1).alias("held")) for i, t in enumerate(EXAMPLES)))
-    sample = sample.select(F.explode(_blocks(F.col("text"))).alias("text"), "held")
-    sample = sample.unionByName(docs.sparkSession.range(1).select(F.inline(examples)))
+    texts = texts.select(F.explode(_blocks(F.col("text"))).alias("text"), "held")
+    texts = texts.unionByName(docs.sparkSession.range(1).select(F.inline(examples)))
     text = F.col("text")
     tagged = lambda kind: lambda s: F.struct(s["start"], s["end"], F.translate(s["value"], JOINT, ".").alias("value"), F.lit(kind).alias("kind"))
     known = F.concat(*(F.transform(spans, tagged(kind)) for kind, spans in rule_spans(text).items()))
-    found = stored(sample.select("held", "text", known.alias("known")), "span-sample")
+    found = stored(texts.select("held", "text", known.alias("known")), "span-texts")
 
     def proposals(rows: DataFrame, label: int) -> DataFrame:
         row = lambda s: F.struct(_features(text, s).alias("f"), _shape(s["value"]).alias("shape"), s["start"], s["end"])
@@ -219,8 +217,9 @@ def train(docs: DataFrame, max_docs: int = 8192, precision: float = 0.98, id_col
     rows = stored(made.unionByName(proposals(left, 0).select(columns)), "span-proposals")
     unclear = rows.where("label = 1").select("shape").distinct()
     rows = rows.where("label = 1").unionByName(rows.where("label = 0").join(unclear, "shape", "left_anti").select(columns))
-    rows = rows.select("held", "weight", "label", array_to_vector("f").alias("features"))
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(rows.where("not held"))
+    rows = rows.groupBy("held", "label", "f").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).cast("double").alias("rows"))
+    rows = rows.select("held", "weight", "rows", "label", array_to_vector("f").alias("features"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="rows").fit(rows.where("not held"))
     judged = model.transform(rows.where("held")).select("weight", "label", F.round(vector_to_array("rawPrediction")[1], 2).alias("margin"))
     levels = judged.groupBy("margin").agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("good")).orderBy(F.desc("margin")).collect()
     margin = None

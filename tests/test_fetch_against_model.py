@@ -7,9 +7,12 @@ import os
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chargelake.plans import fetch_jobs
+from chargelake.sources.feed_api import CountryFeedDataSource
 from chargelake.sources.landing import LandingZone
 from tests import reference_model as RM
 
@@ -215,3 +218,23 @@ def test_overlapping_runs_land_a_country_once(spark, scratch, monkeypatch):
     assert [(r.outcome, r.n_documents) for r in outcomes] == [("landed", 2)] * 2
     landed = LandingZone(spark, f"{scratch}/fetch/landing").read().collect()
     assert sorted((r.pos, r.response_id, json.loads(r.document)["UUID"]) for r in landed) == [(0, 1, "a1"), (1, 1, "b")]
+
+
+def test_recorded_answers_are_read_a_few_at_a_time(scratch):
+    """The countries and their answers are made up; each answer has 200 kB."""
+    codes = [f"{a}{b}" for a in "ABCDEFGH" for b in "ABCDEFGH"]
+    rows = [
+        {"country_code": c, "requested_at": datetime(2026, 3, day, tzinfo=timezone.utc), "response_id": 100 * day + n, "http_status": 200, "body": f"[{day}]".ljust(200_000), "error": None}
+        for day in (6, 5, 4, 3, 2, 1)
+        for n, c in enumerate(codes)
+    ]
+    types = [("country_code", pa.string()), ("requested_at", pa.timestamp("us", "UTC")), ("response_id", pa.int64()), ("http_status", pa.int32()), ("body", pa.string()), ("error", pa.string())]
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), f"{scratch}/answers.parquet", row_group_size=8)
+    del rows
+    reader = CountryFeedDataSource({"countries": ",".join(codes), "transport": "recorded", "recorded_path": f"{scratch}/answers.parquet"}).reader(None)
+    before, held, got = pa.total_allocated_bytes(), 0, {}
+    for answer in reader.read(reader.partitions()[0]):
+        held = max(held, pa.total_allocated_bytes() - before)
+        got |= {r["country_code"]: r["body"].strip() for r in answer.to_pylist()}
+    assert got == dict.fromkeys(codes, "[1]")
+    assert held < 20_000_000  # of 77 MB

@@ -93,6 +93,23 @@ def test_removed_sites_stay_in_older_versions_and_may_return(spark, scratch):
     assert job.remove_sites(None, None, spark.createDataFrame([("nowhere",)], "poi_uuid string")).count() == 0
 
 
+def test_documents_stay_in_the_batch_that_brought_them(spark, scratch):
+    weeks = [{n: f"week {week}" for n in range(week, 30)} for week in range(3)]
+    stored = POIS.conform(spark.createDataFrame([("kept", "own title", "{}"), ("site-0002", "old", "{}")], "poi_uuid string, title string, raw_json string"))
+    job = SnapshotMerge(spark, f"{scratch}/w", range_rows=20)
+    job.run(stored, None, _valid(spark, weeks))
+    for week, commit in enumerate(job.commits()):
+        held = job.sites.read(job.sites.open(commit.pois)).where("raw_json is not null or title is not null")
+        assert [r.poi_uuid for r in held.collect()] == ["kept"]
+        sites = {r.poi_uuid: r for r in job.at(commit)[0].collect()}
+        assert len(sites) == 31 and (sites["kept"].title, sites["kept"].raw_json) == ("own title", "{}")
+        for n in range(30):
+            site = sites[f"site-{n:04d}"]
+            assert site.title == json.loads(site.raw_json)["AddressInfo"]["Title"] == f"week {min(n, week)}"
+    connections = job.latest()[1].collect()
+    assert len(connections) == 30 and all(json.loads(r.raw_json)["ID"] == r.connection_id and r.power_kw == 11 for r in connections)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_changed_rows_show_the_breaches_of_a_full_check(spark, seed):
     rng = random.Random(seed)
